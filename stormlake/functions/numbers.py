@@ -15,8 +15,9 @@ from .text import py_strip
 
 # Python's ASCII float grammar: optional sign, then digits with single
 # underscores between digits, an optional fraction and exponent, or
-# inf / infinity / nan in any case.
-_DIGITS = "[0-9](?:_?[0-9])*"
+# inf / infinity / nan in any case. Possessive quantifiers keep the matcher
+# iterative, so very long digit runs cannot exhaust the thread stack.
+_DIGITS = "[0-9]++(?:_[0-9]++)*+"
 FLOAT_GRAMMAR = (
     "^[+-]?(?:"
     f"(?:{_DIGITS}(?:\\.(?:{_DIGITS})?)?|\\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
@@ -27,13 +28,14 @@ FLOAT_GRAMMAR = (
 INT_GRAMMAR = f"^[+-]?{_DIGITS}$"
 
 
-def py_float(text: Column) -> Column:
+def py_float(text: Column, stripped: bool = False) -> Column:
     """The double Python's float() gives for the text, or null if it refuses it.
 
     Surrounding Unicode white space is allowed; ``nan`` stays NaN and
-    ``inf``/``infinity`` keep their sign. Null text gives null.
+    ``inf``/``infinity`` keep their sign. Null text gives null. Pass
+    ``stripped=True`` when the white space is already removed.
     """
-    s = py_strip(text)
+    s = text if stripped else py_strip(text)
     lower = F.lower(s)
     special = (
         F.when(lower.rlike("^[+-]?nan$"), F.lit(float("nan")))
@@ -44,64 +46,37 @@ def py_float(text: Column) -> Column:
     return F.when(s.rlike(FLOAT_GRAMMAR), F.coalesce(special, number))
 
 
-def py_int64(text: Column) -> Column:
+def py_int64(text: Column, stripped: bool = False) -> Column:
     """The integer Python's int() gives for the text when it fits in 64 bits, else null."""
-    s = py_strip(text)
+    s = text if stripped else py_strip(text)
     return F.when(s.rlike(INT_GRAMMAR), F.regexp_replace(s, "_", "").try_cast("bigint"))
 
 
 def py_float_repr(value: Column) -> Column:
-    """Print a double as Python's repr() does: ``999.0``, ``nan``, ``inf``, ``1e+16``.
-
-    Spark prints the same shortest digits as Python but switches to scientific
-    notation at other magnitudes (``1.0E7`` where Python prints
-    ``10000000.0``), so the exponent form is rewritten here.
+    """Print a double as Python's repr() does: ``999.0``, ``35.500001``, ``nan``, ``inf``.
+
+    Spark prints the same shortest digits as Python, but switches to
+    scientific notation outside [1e-3, 1e7) where Python stays positional
+    up to 1e16 and down to 1e-4. In that band the value is printed through
+    its exact decimal form instead. Beyond it (1e16 and above, or below
+    1e-4 and not zero) the exponent is written Python's way (``1e+16``,
+    ``1.5e-05``); the digits there may differ in rare cases.
     """
     text = value.cast("string")
-    sci = F.regexp_extract(text, "^(-?)([0-9])\\.([0-9]+)E(-?[0-9]+)$", 0) != ""
-    sign = F.regexp_extract(text, "^(-?)", 1)
-    head = F.regexp_extract(text, "^-?([0-9])\\.", 1)
-    tail = F.regexp_replace(F.regexp_extract(text, "\\.([0-9]+)E", 1), "0+$", "")
-    exp = F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int")
-    digits = F.concat(head, tail)
-    ndig = F.length(digits)
-    int_len = exp + 1
-    # 1e7 <= |v| < 1e16: positional with a trailing ".0" when there is no fraction.
-    positional_big = F.concat(
-        sign,
-        F.when(
-            ndig <= int_len,
-            F.concat(digits, F.repeat(F.lit("0"), int_len - ndig), F.lit(".0")),
-        ).otherwise(
-            F.concat(
-                F.substring(digits, F.lit(1), int_len),
-                F.lit("."),
-                F.substring(digits, int_len + 1, ndig),
-            )
-        ),
-    )
-    # 1e-4 <= |v| < 1e-3: Python prints 0.000ddd.
-    positional_small = F.concat(sign, F.lit("0.000"), digits)
-    # Elsewhere Python keeps scientific notation: 1e+16, 1.5e-05.
-    mantissa = F.when(tail == "", head).otherwise(F.concat(head, F.lit("."), tail))
-    scientific = F.concat(
-        sign,
-        mantissa,
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
-    )
-    rewritten = (
-        F.when((exp >= 7) & (exp < 16), positional_big)
-        .when(exp == -4, positional_small)
-        .otherwise(scientific)
-    )
+    plain = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    sci = F.regexp_replace(text, "\\.0E", "E")
+    sci = F.regexp_replace(sci, "E(-?)([0-9])$", "E$10$2")
+    sci = F.regexp_replace(F.regexp_replace(sci, "E-", "e-"), "E", "e+")
+    magnitude = F.abs(value)
+    positional_band = (magnitude >= 1e-4) & (magnitude < 1e16)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(value), F.lit("nan"))
         .when(value == float("inf"), F.lit("inf"))
         .when(value == float("-inf"), F.lit("-inf"))
-        .when(sci, rewritten)
+        .when(text.contains("E") & positional_band, plain)
+        .when(text.contains("E"), sci)
         .otherwise(text)
     )
 

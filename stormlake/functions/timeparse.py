@@ -26,45 +26,48 @@ ISO_EVENT_TIME = (
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _group(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, ISO_EVENT_TIME, i)
-
-
 def _int_or_zero(g: Column) -> Column:
     return F.when(g == "", F.lit(0)).otherwise(g.try_cast("int"))
 
 
-def parse_event_time(text: Column) -> Column:
-    """The UTC instant written by ISO event-time text, or null outside the grammar.
+def event_time_parts(text: Column) -> Column:
+    """The thirteen grammar groups of event-time text as an array, or null outside the grammar.
+
+    One regular-expression pass rewrites a matching text into its groups
+    joined by ``|`` (groups that did not take part are empty).
+    """
+    joined = F.regexp_replace(text, ISO_EVENT_TIME, "|".join(f"${i}" for i in range(1, 14)))
+    return F.when(text.rlike(ISO_EVENT_TIME), F.split(joined, "\\|", -1))
+
+
+def instant_from_parts(parts: Column) -> Column:
+    """The UTC instant for grammar groups from ``event_time_parts``; null when not a real time.
 
     A missing offset means UTC. Fields must form a real date and time:
     no 30 February, hour below 24, minute and second below 60, and an offset
     of less than a day.
     """
-    matched = text.rlike(ISO_EVENT_TIME)
-    year, month, day = (_group(text, i).try_cast("int") for i in (1, 2, 3))
-    hour, minute, second = (_int_or_zero(_group(text, i)) for i in (4, 5, 6))
-    frac = _group(text, 7)
+    def g(i: int) -> Column:
+        return parts[i - 1]
+
+    year, month, day = (g(i).try_cast("int") for i in (1, 2, 3))
+    hour, minute, second = (_int_or_zero(g(i)) for i in (4, 5, 6))
+    frac = g(7)
     micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").try_cast("int"))
-    off_sign = F.when(_group(text, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h, off_m, off_s = (_int_or_zero(_group(text, i)) for i in (9, 10, 11))
-    off_frac = _group(text, 12)
+    off_sign = F.when(g(8) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_h, off_m, off_s = (_int_or_zero(g(i)) for i in (9, 10, 11))
+    off_frac = g(12)
     off_us = F.when(off_frac == "", F.lit(0)).otherwise(off_frac.try_cast("bigint"))
-    offset_us = off_sign * (
-        (off_h.cast("bigint") * 3600 + off_m * 60 + off_s) * 1_000_000 + off_us
-    )
-    wall = F.try_make_timestamp(
-        year, month, day, hour, minute,
-        (second.cast("decimal(8,6)") + micros.cast("decimal(8,6)") / 1_000_000).cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
-    valid = (
-        matched
-        & (hour < 24) & (minute < 60) & (second < 60)
-        & (F.abs(offset_us) < _MICROS_PER_DAY)
-        & wall.isNotNull()
-    )
-    return F.when(valid, F.timestamp_micros(F.unix_micros(wall) - offset_us))
+    offset_us = off_sign * ((off_h.cast("bigint") * 3600 + off_m * 60 + off_s) * 1_000_000 + off_us)
+    seconds = ((second.cast("bigint") * 1_000_000 + micros).cast("decimal(12,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    wall = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
+    valid = (hour < 24) & (minute < 60) & (second < 60) & (F.abs(offset_us) < _MICROS_PER_DAY)
+    return F.when(parts.isNotNull() & valid, F.timestamp_micros(F.unix_micros(wall) - offset_us))
+
+
+def parse_event_time(text: Column) -> Column:
+    """The UTC instant written by ISO event-time text, or null outside the grammar."""
+    return instant_from_parts(event_time_parts(text))
 
 
 def utc_date(ts: Column) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import py_float, py_float_repr, py_int64, round_to_scale
 from ..functions.text import empty_if_null, py_strip
-from ..functions.timeparse import parse_event_time
+from ..functions.timeparse import event_time_parts, instant_from_parts, parse_event_time
 from ..functions.intensity import FLASH_TYPES
 
 # Quality flags accepted, as exact text after trimming.
@@ -53,19 +53,31 @@ PARSED = ["_id", "_lat", "_lon", "_rad", "_rad_dec", "_flash", "_qtext", "_ts"]
 
 
 def parse_fields(feed: DataFrame) -> DataFrame:
-    """Add parsed values of the seven raw text fields as helper columns."""
-    rad = py_float(F.col("radiance"))
-    return feed.select(
+    """Add parsed values of the seven raw text fields as helper columns.
+
+    Parsing runs in stages (trimmed text, numbers and time groups, derived
+    values), each a projection of the previous one, so every regular
+    expression is evaluated once per field and row.
+    """
+    texts = feed.select(
         "*",
-        py_int64(F.col("event_id")).alias("_id"),
-        py_float(F.col("latitude")).alias("_lat"),
-        py_float(F.col("longitude")).alias("_lon"),
-        rad.alias("_rad"),
-        round_to_scale(rad, 10, 4).alias("_rad_dec"),
+        py_strip(F.col("event_id")).alias("_id_s"),
+        py_strip(F.col("latitude")).alias("_lat_s"),
+        py_strip(F.col("longitude")).alias("_lon_s"),
+        py_strip(F.col("radiance")).alias("_rad_s"),
+        event_time_parts(F.col("timestamp")).alias("_t_parts"),
+    )
+    numbers = texts.select(
+        "*",
+        py_int64(F.col("_id_s"), stripped=True).alias("_id"),
+        py_float(F.col("_lat_s"), stripped=True).alias("_lat"),
+        py_float(F.col("_lon_s"), stripped=True).alias("_lon"),
+        py_float(F.col("_rad_s"), stripped=True).alias("_rad"),
         F.upper(py_strip(empty_if_null(F.col("flash_type")))).alias("_flash"),
         py_strip(empty_if_null(F.col("quality_flag"))).alias("_qtext"),
-        parse_event_time(F.col("timestamp")).alias("_ts"),
-    )
+        instant_from_parts(F.col("_t_parts")).alias("_ts"),
+    ).drop("_id_s", "_lat_s", "_lon_s", "_rad_s", "_t_parts")
+    return numbers.withColumn("_rad_dec", round_to_scale(F.col("_rad"), 10, 4))
 
 
 def _outside(v: Column, lo: float, hi: float) -> Column:
@@ -112,9 +124,16 @@ def quality_ok() -> Column:
     return F.col("_qtext").isin(*QUALITY_FLAGS)
 
 
-def error_list(box: Box = DEFAULT_BOX) -> Column:
-    """The ordered rejection reasons joined by '; ', or null for a valid line."""
-    la, lo = lat_error(box), lon_error(box)
+def error_list(box: Box = DEFAULT_BOX, staged: bool = False) -> Column:
+    """The ordered rejection reasons joined by '; ', or null for a valid line.
+
+    With ``staged`` the per-axis messages are read from ``_lat_err`` and
+    ``_lon_err`` columns computed in an earlier projection.
+    """
+    if staged:
+        la, lo = F.col("_lat_err"), F.col("_lon_err")
+    else:
+        la, lo = lat_error(box), lon_error(box)
     neg = F.when(radiance_negative(), F.lit("radiance cannot be negative"))
     flash = F.when(~flash_ok(), F.concat(F.lit("invalid flash_type: "), F.col("_flash")))
     qual = F.when(~quality_ok(), F.concat(F.lit("invalid quality_flag: "), F.col("_qtext")))
@@ -142,8 +161,17 @@ def conformed_columns() -> list[Column]:
 
 
 def validate(feed: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
-    """Feed lines with parsed helper columns and ``errors`` (null when valid)."""
-    return parse_fields(feed).withColumn("errors", error_list(box))
+    """Feed lines with parsed helper columns and ``errors`` (null when valid).
+
+    ``errors`` is produced by a one-row ``inline`` generator. Later filters
+    and join keys on it (valid lines only, rejected lines only) then stop
+    at the generator instead of being pushed down and re-evaluating the whole
+    parse expression inside the filter, so each line is parsed once.
+    """
+    p = parse_fields(feed)
+    staged = p.select("*", lat_error(box).alias("_lat_err"), lon_error(box).alias("_lon_err"))
+    keep = [c for c in staged.columns if c not in ("_lat_err", "_lon_err")]
+    return staged.select(*keep, F.inline(F.array(F.struct(error_list(box, staged=True).alias("errors")))))
 
 
 def validate_feed_rows(feed: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import aggregates as agg
 from ..operators import audits, strikes
+from ..operators.synthetic import seasonal_timestamps
 from ..sources.tables import read_shapes, read_store
 
 
@@ -132,3 +133,8 @@ def run_unique_key_audit(spark: SparkSession, base: str) -> DataFrame:
     master = strikes.master_view(store, shapes)
     daily = agg.daily_summary(store, shapes)
     return audits.unique_key_audit(shapes, master, daily)
+
+
+def run_seasonal_timestamps(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """A repeatable monsoon-weighted synthetic UTC time for every stored event id."""
+    return seasonal_timestamps(read_store(spark, base), seed)

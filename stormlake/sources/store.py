@@ -47,7 +47,7 @@ def append_year_partitioned(strikes: DataFrame, path: str) -> None:
 
 def read_year_partitioned(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """Read a year-partitioned strike table; strike_year comes back as an int column."""
-    df = spark.read.option("basePath", path).parquet(path)
+    df = spark.read.parquet(path)
     df = df.withColumn("strike_year", F.col("strike_year").cast("int"))
     if columns is not None:
         df = df.select(*columns)
