@@ -138,3 +138,186 @@ def run_unique_key_audit(spark: SparkSession, base: str) -> DataFrame:
 def run_seasonal_timestamps(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """A repeatable monsoon-weighted synthetic UTC time for every stored event id."""
     return seasonal_timestamps(read_store(spark, base), seed)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the reports above, with their default parameters. Times are compared as UTC
+# instants; means are the exact sum over the count of non-null radiance.
+
+_STORE_COLS = (
+    "event_id, latitude, longitude, \"timestamp\", radiance, flash_type, quality_flag, state_id, created_at"
+)
+
+
+def _utc(day: str) -> str:
+    return f"TIMESTAMPTZ '{day} 00:00:00+00'"
+
+
+TIME_RANGE_STATS_SQL = f"""
+SELECT count(*)::BIGINT AS strikes,
+       sum(radiance)::DOUBLE / nullif(count(radiance), 0) AS avg_radiance,
+       max(radiance) AS max_radiance
+FROM strike_store
+WHERE "timestamp" BETWEEN {_utc('2023-01-01')} AND {_utc('2023-12-31')}
+"""
+
+ASSIGNED_RANGE_STATS_SQL = f"""
+SELECT count(*)::BIGINT AS strikes,
+       sum(radiance)::DOUBLE / nullif(count(radiance), 0) AS avg_radiance
+FROM strike_store
+WHERE "timestamp" BETWEEN {_utc('2022-01-01')} AND {_utc('2022-06-30')} AND state_id IS NOT NULL
+"""
+
+HIGH_INTENSITY_STATS_SQL = f"""
+SELECT count(*)::BIGINT AS strikes,
+       sum(radiance)::DOUBLE / nullif(count(radiance), 0) AS avg_radiance
+FROM strike_store
+WHERE "timestamp" BETWEEN {_utc('2021-01-01')} AND {_utc('2025-12-31')}
+  AND (radiance IS NULL OR radiance >= 150)
+"""
+
+STATE_STATS_SQL = f"""
+SELECT coalesce(s.state_name, 'Ocean/Unknown') AS state_name,
+       count(*)::BIGINT AS strikes,
+       sum(t.radiance)::DOUBLE / nullif(count(t.radiance), 0) AS avg_radiance
+FROM strike_store t LEFT JOIN state_shapes s ON t.state_id = s.state_id
+WHERE t."timestamp" BETWEEN {_utc('2023-01-01')} AND {_utc('2023-12-31')}
+GROUP BY 1
+"""
+
+STATE_RANKING_SQL = f"""
+SELECT state_name, strikes, avg_radiance,
+       (rank() OVER (ORDER BY strikes DESC))::INTEGER AS rank
+FROM ({STATE_STATS_SQL})
+"""
+
+FILTER_TIME_RANGE_SQL = f"""
+SELECT {_STORE_COLS} FROM strike_store
+WHERE "timestamp" BETWEEN {_utc('2023-01-01')} AND {_utc('2023-12-31')}
+"""
+
+FILTER_ASSIGNED_SQL = f"SELECT {_STORE_COLS} FROM strike_store WHERE state_id IS NOT NULL"
+
+FILTER_INTENSITY_SQL = f"SELECT {_STORE_COLS} FROM strike_store WHERE radiance IS NULL OR radiance >= 150"
+
+FILTER_FLASH_TYPE_SQL = f"SELECT {_STORE_COLS} FROM strike_store WHERE flash_type IN ('CG')"
+
+FILTER_STATE_TIME_SQL = f"""
+SELECT {_STORE_COLS} FROM strike_store
+WHERE state_id = 29 AND "timestamp" BETWEEN {_utc('2024-07-01')} AND {_utc('2024-07-31')}
+"""
+
+FILTER_NEAR_POINT_SQL = f"""
+SELECT {_STORE_COLS},
+       sqrt(((longitude - 78.25) * (longitude - 78.25) + (latitude - 20.5) * (latitude - 20.5))::DOUBLE) AS distance
+FROM strike_store
+WHERE (longitude - 78.25) * (longitude - 78.25) + (latitude - 20.5) * (latitude - 20.5) <= 0.25
+"""
+
+CLASSIFY_INTENSITY_SQL = """
+SELECT event_id, radiance,
+       CASE WHEN radiance < 50 THEN 'Low' WHEN radiance < 150 THEN 'Medium' ELSE 'High' END AS intensity_category
+FROM strike_store
+"""
+
+MAKE_POINT_SQL = """
+SELECT event_id,
+       (longitude * 1000000)::BIGINT AS geom_x,
+       (latitude * 1000000)::BIGINT AS geom_y,
+       'SRID=4326;POINT(' || CAST(longitude AS VARCHAR) || ' ' || CAST(latitude AS VARCHAR) || ')' AS ewkt
+FROM strike_store
+"""
+
+ENRICH_STATE_SQL = """
+SELECT t.event_id, t.created_at, t.state_id,
+       coalesce(s.state_name, 'Ocean/Unknown') AS state_name, s.region
+FROM strike_store t LEFT JOIN state_shapes s ON t.state_id = s.state_id
+"""
+
+MAP_POINTS_SQL = f"""
+SELECT t.event_id, t.latitude, t.longitude, t."timestamp", t.radiance,
+       CASE WHEN t.radiance < 50 THEN 'Low' WHEN t.radiance < 150 THEN 'Medium' ELSE 'High' END AS intensity_category,
+       coalesce(s.state_name, 'Ocean/Unknown') AS state_name
+FROM strike_store t LEFT JOIN state_shapes s ON t.state_id = s.state_id
+WHERE t."timestamp" BETWEEN {_utc('2024-01-01')} AND {_utc('2024-12-31')}
+"""
+
+CLASS_COUNTS_SQL = """
+SELECT year(timezone('UTC', t."timestamp"))::INTEGER AS strike_year, s.region,
+       count(*) FILTER (WHERE t.radiance < 50)::BIGINT AS low_count,
+       count(*) FILTER (WHERE t.radiance >= 50 AND t.radiance < 150)::BIGINT AS medium_count,
+       count(*) FILTER (WHERE t.radiance IS NULL OR t.radiance >= 150)::BIGINT AS high_count,
+       count(*) FILTER (WHERE t.flash_type = 'CG')::BIGINT AS cg_count,
+       count(*) FILTER (WHERE t.flash_type = 'IC')::BIGINT AS ic_count,
+       count(*) FILTER (WHERE t.flash_type = 'CC')::BIGINT AS cc_count
+FROM strike_store t LEFT JOIN state_shapes s ON t.state_id = s.state_id
+GROUP BY 1, 2
+"""
+
+DAILY_SUMMARY_SQL = """
+SELECT strike_date, coalesce(raw_name, 'Ocean/Unknown') AS state_name, region,
+       total_strikes, avg_radiance, max_radiance,
+       low_count, medium_count, high_count, cg_count, ic_count, cc_count
+FROM (
+  SELECT CAST(timezone('UTC', t."timestamp") AS DATE) AS strike_date, s.state_name AS raw_name, s.region,
+         count(*)::BIGINT AS total_strikes,
+         sum(t.radiance)::DOUBLE / nullif(count(t.radiance), 0) AS avg_radiance,
+         max(t.radiance) AS max_radiance,
+         count(*) FILTER (WHERE t.radiance < 50)::BIGINT AS low_count,
+         count(*) FILTER (WHERE t.radiance >= 50 AND t.radiance < 150)::BIGINT AS medium_count,
+         count(*) FILTER (WHERE t.radiance IS NULL OR t.radiance >= 150)::BIGINT AS high_count,
+         count(*) FILTER (WHERE t.flash_type = 'CG')::BIGINT AS cg_count,
+         count(*) FILTER (WHERE t.flash_type = 'IC')::BIGINT AS ic_count,
+         count(*) FILTER (WHERE t.flash_type = 'CC')::BIGINT AS cc_count
+  FROM strike_store t LEFT JOIN state_shapes s ON t.state_id = s.state_id
+  GROUP BY 1, 2, 3
+)
+"""
+
+DAILY_SUMMARY_SLICE_SQL = f"""
+SELECT * FROM ({DAILY_SUMMARY_SQL})
+WHERE strike_date BETWEEN DATE '2024-07-01' AND DATE '2024-07-31'
+"""
+
+PARTITION_ROW_COUNTS_SQL = """
+SELECT CASE WHEN y BETWEEN 2021 AND 2026 THEN CAST(y AS VARCHAR) ELSE 'default' END AS label,
+       count(*)::BIGINT AS rows
+FROM (SELECT year(timezone('UTC', "timestamp")) AS y FROM strike_store)
+GROUP BY 1
+"""
+
+BATCH_RANGE_AUDIT_SQL = """
+SELECT b AS batch, min_latitude, max_latitude,
+       (min_latitude < 6.4999 OR max_latitude > 35.5001) AS flagged
+FROM (
+  SELECT floor((event_id - (SELECT min(event_id) FROM strike_store)) / 10000)::BIGINT AS b,
+         min(latitude) AS min_latitude, max(latitude) AS max_latitude
+  FROM strike_store GROUP BY 1
+)
+"""
+
+CONSTRAINT_AUDIT_SQL = """
+SELECT 'event_id_not_null' AS rule, count(*) FILTER (WHERE event_id IS NULL)::BIGINT AS violations FROM strike_store
+UNION ALL SELECT 'latitude_not_null', count(*) FILTER (WHERE latitude IS NULL)::BIGINT FROM strike_store
+UNION ALL SELECT 'longitude_not_null', count(*) FILTER (WHERE longitude IS NULL)::BIGINT FROM strike_store
+UNION ALL SELECT 'timestamp_not_null', count(*) FILTER (WHERE "timestamp" IS NULL)::BIGINT FROM strike_store
+UNION ALL SELECT 'flash_type_check', count(*) FILTER (WHERE flash_type NOT IN ('CG', 'IC', 'CC'))::BIGINT FROM strike_store
+UNION ALL SELECT 'quality_flag_check', count(*) FILTER (WHERE quality_flag NOT IN (0, 1, 2))::BIGINT FROM strike_store
+"""
+
+ORPHAN_STATE_AUDIT_SQL = """
+SELECT t.state_id, count(*)::BIGINT AS rows
+FROM strike_store t
+WHERE t.state_id IS NOT NULL AND t.state_id NOT IN (SELECT state_id FROM state_shapes)
+GROUP BY 1
+"""
+
+UNIQUE_KEY_AUDIT_SQL = f"""
+SELECT 'state_id' AS key_name, CAST(state_id AS VARCHAR) AS key_value, count(*)::BIGINT AS occurrences
+FROM state_shapes GROUP BY state_id HAVING count(*) > 1
+UNION ALL
+SELECT 'event_id', CAST(event_id AS VARCHAR), count(*)::BIGINT FROM strike_store GROUP BY event_id HAVING count(*) > 1
+UNION ALL
+SELECT 'strike_date,state_name', CAST(strike_date AS VARCHAR) || '|' || state_name, count(*)::BIGINT
+FROM ({DAILY_SUMMARY_SQL}) GROUP BY strike_date, state_name HAVING count(*) > 1
+"""

@@ -218,3 +218,64 @@ def run_incremental_daily_summary(spark: SparkSession, base: str, loaded_at=DEFA
     result = ingest_feed(read_feed(spark, base), wh.strikes(), wh.strikes_path(), f"{wh.root}/rejects", loaded_at)
     return wh.merge_daily(result.appended.select(*STORE_COLUMNS), shapes)
 
+
+
+# Reference SQL (DuckDB) for what the writing jobs above read back.
+
+YEAR_PARTITION_WRITE_SQL = """
+SELECT event_id, latitude, longitude, "timestamp", radiance, flash_type, quality_flag, state_id, created_at,
+       year(timezone('UTC', "timestamp"))::INTEGER AS strike_year
+FROM strike_store
+"""
+
+PRUNED_TIME_SCAN_SQL = """
+SELECT event_id, latitude, longitude, "timestamp", radiance, flash_type, quality_flag, state_id, created_at
+FROM strike_store
+WHERE "timestamp" BETWEEN TIMESTAMPTZ '2023-01-01 00:00:00+00' AND TIMESTAMPTZ '2023-12-31 00:00:00+00'
+"""
+
+CLUSTERED_WRITE_SQL = """
+SELECT event_id, latitude, longitude, "timestamp", radiance, flash_type, quality_flag, state_id, created_at
+FROM strike_store
+"""
+
+HIGH_INTENSITY_EXTRACT_SQL = """
+SELECT event_id, latitude, longitude, "timestamp", radiance, flash_type, quality_flag, state_id, created_at
+FROM strike_store WHERE radiance IS NULL OR radiance >= 150
+"""
+
+RESET_STATES_SQL = """
+SELECT event_id, latitude, longitude, "timestamp", radiance, flash_type, quality_flag,
+       CAST(NULL AS BIGINT) AS state_id, created_at
+FROM strike_store
+"""
+
+MASTER_VIEW_SQL = """
+SELECT t.event_id, t.latitude, t.longitude, t."timestamp", t.radiance, t.flash_type, t.quality_flag,
+       t.state_id, t.created_at,
+       CASE WHEN t.radiance < 50 THEN 'Low' WHEN t.radiance < 150 THEN 'Medium' ELSE 'High' END AS intensity_category,
+       (t.longitude * 1000000)::BIGINT AS geom_x, (t.latitude * 1000000)::BIGINT AS geom_y,
+       coalesce(s.state_name, 'Ocean/Unknown') AS state_name, s.region
+FROM strike_store t LEFT JOIN state_shapes s ON t.state_id = s.state_id
+"""
+
+REFRESH_VIEWS_SQL = """
+WITH daily AS (
+  SELECT CAST(timezone('UTC', t."timestamp") AS DATE) AS strike_date,
+         coalesce(s.state_name, 'Ocean/Unknown') AS state_name, s.region
+  FROM strike_store t LEFT JOIN state_shapes s ON t.state_id = s.state_id
+  GROUP BY 1, s.state_name, 3
+),
+m AS (SELECT count(*)::BIGINT AS n FROM (SELECT event_id FROM strike_store GROUP BY 1 HAVING count(*) > 1)),
+d AS (SELECT count(*)::BIGINT AS n FROM (SELECT strike_date, state_name FROM daily GROUP BY 1, 2 HAVING count(*) > 1)),
+ok AS (SELECT (SELECT n FROM m) = 0 AND (SELECT n FROM d) = 0 AS ok)
+SELECT 'master' AS view, CASE WHEN ok THEN 'refreshed' ELSE 'failed' END AS status,
+       CASE WHEN ok THEN (SELECT count(*) FROM strike_store)::BIGINT END AS rows,
+       (SELECT n FROM m) AS repeated_keys
+FROM ok
+UNION ALL
+SELECT 'daily', CASE WHEN ok THEN 'refreshed' ELSE 'failed' END,
+       CASE WHEN ok THEN (SELECT count(*) FROM daily)::BIGINT END,
+       (SELECT n FROM d)
+FROM ok
+"""
