@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.intensity import FLASH_TYPES
-from .joins import broadcast_if_small
 
 # Rules checked on the stored strike table, in reporting order.
 CONSTRAINT_RULES = [
@@ -38,7 +37,7 @@ def constraint_audit(strikes: DataFrame) -> DataFrame:
 
 def orphan_state_audit(strikes: DataFrame, shapes: DataFrame) -> DataFrame:
     """Non-null state ids of stored strikes that name no state, with their row counts."""
-    ids = broadcast_if_small(shapes.select("state_id"))
+    ids = shapes.select("state_id")
     orphans = strikes.where(F.col("state_id").isNotNull()).join(ids, "state_id", "left_anti")
     return orphans.groupBy("state_id").agg(F.count(F.lit(1)).alias("rows"))
 

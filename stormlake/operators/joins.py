@@ -16,7 +16,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def state_names(shapes: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The (state_id, state_name, region) dimension, broadcast when its size allows."""
-    dim = shapes.select("state_id", "state_name", "region")
-    return broadcast_if_small(dim, max_rows)
+def state_names(shapes: DataFrame) -> DataFrame:
+    """The (state_id, state_name, region) dimension.
+
+    No hint is given: Spark broadcasts it when its size estimate (from the
+    file statistics) is under ``spark.sql.autoBroadcastJoinThreshold`` and
+    otherwise plans a shuffle join, so the size is checked without running
+    an extra job.
+    """
+    return shapes.select("state_id", "state_name", "region")

@@ -94,7 +94,7 @@ def test_within_and_dwithin(shapes, points):
 def test_bbox_join(shapes, points):
     pairs = {(r.event_id, r.state_id) for r in sp.bbox_join(points, sp.boundary_load(shapes)).collect()}
     assert (9, 1) in pairs and (9, 2) in pairs
-    assert (5, 1) in pairs and (12, 1) not in pairs
+    assert (5, 1) in pairs and (12, 1) in pairs and (13, 1) not in pairs
 
 
 def _brute_force(edges, x, y, tol_u=50_000):
