@@ -42,14 +42,14 @@ def py_float(text: Column, stripped: bool = False) -> Column:
         .when(lower.rlike("^-inf(inity)?$"), F.lit(float("-inf")))
         .when(lower.rlike("^[+]?inf(inity)?$"), F.lit(float("inf")))
     )
-    number = F.regexp_replace(s, "_", "").try_cast("double")
+    number = F.replace(s, F.lit("_"), F.lit("")).try_cast("double")
     return F.when(s.rlike(FLOAT_GRAMMAR), F.coalesce(special, number))
 
 
 def py_int64(text: Column, stripped: bool = False) -> Column:
     """The integer Python's int() gives for the text when it fits in 64 bits, else null."""
     s = text if stripped else py_strip(text)
-    return F.when(s.rlike(INT_GRAMMAR), F.regexp_replace(s, "_", "").try_cast("bigint"))
+    return F.when(s.rlike(INT_GRAMMAR), F.replace(s, F.lit("_"), F.lit("")).try_cast("bigint"))
 
 
 def py_float_repr(value: Column) -> Column:

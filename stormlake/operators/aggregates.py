@@ -66,11 +66,12 @@ def state_ranking(strikes: DataFrame, shapes: DataFrame, start="2023-01-01", end
     """State names ranked by strike count, most first; ties share a rank.
 
     The window runs over the per-name result, whose size is bounded by the
-    state dimension, so ordering it in one task is cheap at any data size.
+    state dimension, so ranking it in one task is cheap at any data size.
+    Rows carry their rank; callers that need them in order sort on it.
     """
     stats = state_stats(strikes, shapes, start, end)
     w = Window.orderBy(F.desc("strikes"))
-    return stats.withColumn("rank", F.rank().over(w).cast("int")).orderBy("rank", "state_name")
+    return stats.withColumn("rank", F.rank().over(w).cast("int"))
 
 
 def class_count_columns() -> list[Column]:

@@ -25,21 +25,45 @@ from pyspark.sql import functions as F
 
 from ..functions.intensity import intensity_class, micro
 from ..functions.timeparse import bound_literal, utc_year
+from ..schema import RAW_FIELDS
 from .validate import DEFAULT_BOX, Box, conformed_columns, validate
 
 LINE_KEY = ["event_id", "received_at", "source_file", "line_no"]
 TYPED = ["event_id", "latitude", "longitude", "timestamp", "radiance", "flash_type", "quality_flag"]
 
 
-def distinct_lines(feed: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
-    """One row per distinct feed line with its copy count, errors and conformed values."""
+def validated_lines(feed: DataFrame, box: Box = DEFAULT_BOX, keep_rejected_text: bool = False) -> DataFrame:
+    """One row per feed line occurrence: line key, errors and conformed values of valid lines.
+
+    With ``keep_rejected_text`` the seven raw fields are kept for rejected
+    lines only (null for valid ones), so one validation pass can feed both
+    the outcomes and the reject file.
+    """
     v = validate(feed, box)
     valid = F.col("errors").isNull()
     typed = [F.when(valid, c).alias(n) for n, c in zip(TYPED, conformed_columns())]
-    cols = v.select("source_file", "line_no", "received_at", "errors", *typed)
+    raw = [F.when(~valid, F.col(c)).alias(f"raw_{c}") for c in RAW_FIELDS] if keep_rejected_text else []
+    return v.select("source_file", "line_no", "received_at", "errors", *typed, *raw)
+
+
+def rejected_from_validated(validated: DataFrame) -> DataFrame:
+    """Rejected lines with their exact received text, from ``validated_lines(..., keep_rejected_text=True)``."""
+    return validated.where(F.col("errors").isNotNull()).select(
+        "source_file", "line_no", *[F.col(f"raw_{c}").alias(c) for c in RAW_FIELDS], "errors"
+    )
+
+
+def collapse_copies(validated: DataFrame) -> DataFrame:
+    """One row per distinct line with its copy count (copies of a line are identical)."""
+    cols = validated.select("source_file", "line_no", "received_at", "errors", *TYPED)
     return cols.groupBy(*cols.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def distinct_lines(feed: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
+    """One row per distinct feed line with its copy count, errors and conformed values."""
+    return collapse_copies(validated_lines(feed, box))
+
+
 def stored_ids(store: DataFrame) -> DataFrame:
     """Distinct ids of the stored table (repeats collapse before the shuffle)."""
     return store.select("event_id").where(F.col("event_id").isNotNull()).distinct()
@@ -60,7 +84,11 @@ def line_outcomes(feed: DataFrame, store: DataFrame, box: Box = DEFAULT_BOX) ->
     ``inserted`` is 1 for the one occurrence that is appended, ``duplicates``
     and ``rejected`` count the remaining occurrences of the line.
     """
-    lines = distinct_lines(feed, box)
+    return outcomes_of_lines(distinct_lines(feed, box), store)
+
+
+def outcomes_of_lines(lines: DataFrame, store: DataFrame) -> DataFrame:
+    """Outcome counts for distinct lines from ``collapse_copies``."""
     kept = kept_lines(lines)
     new = kept.join(stored_ids(store), "event_id", "left_anti").withColumn("_new", F.lit(True))
     flagged = lines.join(new, LINE_KEY, "left")

@@ -37,6 +37,7 @@ from ..functions.geometry import (
     wkt_to_multipolygon,
 )
 from ..functions.intensity import micro
+from ..session import spread
 
 # Default tolerance of the proximity pass, in degrees.
 DEFAULT_TOLERANCE = 0.05
@@ -225,7 +226,7 @@ def with_point_columns(strikes: DataFrame) -> DataFrame:
 def _lookup(points: DataFrame, index: SpatialIndex, need_cells: bool = True) -> DataFrame:
     """Attach the band candidates and (optionally) the cell candidates to every point row."""
     g = index.grid
-    p = with_point_columns(points).withColumn("_band", _floor_div(F.col("geom_y"), g.band_u))
+    p = with_point_columns(spread(points)).withColumn("_band", _floor_div(F.col("geom_y"), g.band_u))
     bands = index.bands.withColumnRenamed("band", "_band")
     out = p.join(bands, "_band", "left")
     if need_cells:

@@ -30,6 +30,7 @@ from ..functions.numbers import py_float, py_float_repr, py_int64, round_to_scal
 from ..functions.text import empty_if_null, py_strip
 from ..functions.timeparse import event_time_parts, instant_from_parts, parse_event_time
 from ..functions.intensity import FLASH_TYPES
+from ..session import spread
 
 # Quality flags accepted, as exact text after trimming.
 QUALITY_FLAGS = ("0", "1", "2")
@@ -59,7 +60,7 @@ def parse_fields(feed: DataFrame) -> DataFrame:
     values), each a projection of the previous one, so every regular
     expression is evaluated once per field and row.
     """
-    texts = feed.select(
+    texts = spread(feed).select(
         "*",
         py_strip(F.col("event_id")).alias("_id_s"),
         py_strip(F.col("latitude")).alias("_lat_s"),

@@ -62,3 +62,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits and pass through unchanged.
+    An input that arrives in fewer splits than cores (for example one file
+    with a single row group) is redistributed round-robin, so parsing or
+    geometry tests do not run in one task. An explicit partition count is
+    kept as given by adaptive execution.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -30,8 +30,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.outcomes import ingest_stats, line_outcomes, new_strikes, stored_ids, with_ingest_columns
-from ..plans.ingest import rejected_lines
+from ..operators.outcomes import (
+    collapse_copies,
+    ingest_stats,
+    new_strikes,
+    outcomes_of_lines,
+    rejected_from_validated,
+    stored_ids,
+    validated_lines,
+    with_ingest_columns,
+)
 from ..plans.warehouse import Warehouse
 from ..schema import FEED_SCHEMA, STORE_COLUMNS
 from ..session import cut_lineage
@@ -84,12 +92,13 @@ class FeedStream:
         spark, wh = self.spark, self.warehouse
         rows_path = self.batch_rows_path(batch_id)
         if not _committed(spark, rows_path):
-            outcomes = cut_lineage(line_outcomes(feed, wh.strikes()))
+            validated = cut_lineage(validated_lines(feed, keep_rejected_text=True))
+            outcomes = cut_lineage(outcomes_of_lines(collapse_copies(validated), wh.strikes()))
             rows = with_ingest_columns(new_strikes(outcomes, self.loaded_at))
             rows.write.mode("overwrite").parquet(rows_path)
             rejects = f"{self.progress}/rejects/batch={batch_id}"
             if not _committed(spark, rejects):
-                write_rejects(rejected_lines(feed), rejects)
+                write_rejects(rejected_from_validated(validated), rejects)
             (
                 ingest_stats(outcomes).withColumn("batch", F.lit(batch_id).cast("bigint"))
                 .write.mode("overwrite").parquet(f"{self.progress}/counters/batch={batch_id}")
