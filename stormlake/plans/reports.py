@@ -8,10 +8,11 @@ DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
 from ..operators import audits, strikes
-from ..operators.synthetic import seasonal_timestamps
+from ..operators.synthetic import seasonal_timestamps, synthetic_strikes
 from ..sources.tables import read_shapes, read_store
 
 
@@ -140,6 +141,24 @@ def run_seasonal_timestamps(spark: SparkSession, base: str, seed: int = 42) -> D
     return seasonal_timestamps(read_store(spark, base), seed)
 
 
+def run_synthetic_strikes(spark: SparkSession, base: str, factor: int = 1, seed: int = 42) -> DataFrame:
+    """A load-test strike table ``factor`` times the size of the store.
+
+    Ids continue the stored sequence (from the largest stored id plus one),
+    so the new rows can be appended without colliding. The ids come from a
+    distributed range with one partition per million rows or per core,
+    whichever gives more; only the store's row count and largest id reach
+    the driver.
+    """
+    store = read_store(spark, base)
+    top, rows = store.agg(F.max("event_id"), F.count(F.lit(1))).first()
+    start = (top or 0) + 1
+    n = rows * factor
+    parts = max(spark.sparkContext.defaultParallelism, -(-n // 1_000_000))
+    ids = spark.range(start, start + n, numPartitions=parts).withColumnRenamed("id", "event_id")
+    return synthetic_strikes(ids, seed)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the reports above, with their default parameters. Times are compared as UTC
 # instants; means are the exact sum over the count of non-null radiance.
