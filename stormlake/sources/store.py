@@ -54,20 +54,31 @@ def read_year_partitioned(spark: SparkSession, path: str, columns=None) -> DataF
     return df
 
 
-def clustered_write(strikes: DataFrame, path: str, sort_columns=("timestamp", "state_id"), files: int | None = None) -> None:
+def clustered_write(
+    strikes: DataFrame,
+    path: str,
+    sort_columns=("timestamp", "state_id"),
+    files: int | None = None,
+    partition_by: str | None = None,
+) -> None:
     """Rewrite a table range-partitioned and sorted on its filter columns.
 
     Files then hold disjoint, ordered ranges of the sort columns, so the
     Parquet min/max statistics let time and state filters skip whole files
     and row groups. ``files`` defaults to Spark's shuffle partition count.
+    With ``partition_by`` (e.g. ``strike_year``) the output also gets one
+    folder per value; since each task holds one contiguous range, a folder
+    receives files from only the few tasks whose range reaches into it.
     """
     n = files or int(strikes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
+    writer = (
         strikes.repartitionByRange(n, *sort_columns)
         .sortWithinPartitions(*sort_columns)
         .write.mode("errorifexists")
-        .parquet(path)
     )
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
 def write_rejects(rejects: DataFrame, path: str) -> bool:
