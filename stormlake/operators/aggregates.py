@@ -55,11 +55,21 @@ def high_intensity_stats(strikes: DataFrame, start="2021-01-01", end="2025-12-31
 
 
 def state_stats(strikes: DataFrame, shapes: DataFrame, start="2023-01-01", end="2023-12-31") -> DataFrame:
-    """Per state name (Ocean/Unknown included): count and mean radiance in a UTC time range."""
-    rows = join_state_names(filter_time_range(strikes, start, end), shapes)
-    return rows.groupBy(
+    """Per state name (Ocean/Unknown included): count and mean radiance in a UTC time range.
+
+    Strikes are first reduced to one row per state id; names are joined to
+    that result and states sharing a name are merged.
+    """
+    per_id = filter_time_range(strikes, start, end).groupBy("state_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("radiance").alias("_sum"), F.count("radiance").alias("_nr")
+    )
+    n = F.sum("_nr")
+    return join_state_names(per_id, shapes).groupBy(
         F.coalesce(F.col("state_name"), F.lit(UNKNOWN_STATE)).alias("state_name")
-    ).agg(F.count(F.lit(1)).alias("strikes"), mean_radiance().alias("avg_radiance"))
+    ).agg(
+        F.sum("_n").alias("strikes"),
+        F.when(n > 0, F.sum("_sum").cast("double") / n).alias("avg_radiance"),
+    )
 
 
 def state_ranking(strikes: DataFrame, shapes: DataFrame, start="2023-01-01", end="2023-12-31") -> DataFrame:
@@ -90,10 +100,12 @@ def class_count_columns() -> list[Column]:
 
 def class_counts(strikes: DataFrame, shapes: DataFrame) -> DataFrame:
     """Intensity and flash-type counts per UTC year and region (null region for no state)."""
-    rows = join_state_names(strikes, shapes)
-    return rows.groupBy(
-        utc_year(F.col("timestamp")).alias("strike_year"), F.col("region")
+    per_id = strikes.groupBy(
+        utc_year(F.col("timestamp")).alias("strike_year"), F.col("state_id")
     ).agg(*class_count_columns())
+    return join_state_names(per_id, shapes).groupBy("strike_year", "region").agg(
+        *[F.sum(c).alias(c) for c in COUNT_COLUMNS]
+    )
 
 
 COUNT_COLUMNS = ["low_count", "medium_count", "high_count", "cg_count", "ic_count", "cc_count"]
@@ -105,13 +117,12 @@ def daily_partials(strikes: DataFrame, shapes: DataFrame, zone: str = "UTC") ->
 
     Besides the published measures it keeps the exact radiance sum and the
     count of non-null radiance, so that two partial summaries over disjoint
-    strikes merge into exactly the summary of their union.
+    strikes merge into exactly the summary of their union. Strikes are
+    reduced per (date, state id) before names are joined, so the join and
+    the merge by name only see one row per day and state.
     """
-    rows = join_state_names(strikes, shapes)
-    return rows.groupBy(
-        zone_date(F.col("timestamp"), zone).alias("strike_date"),
-        F.col("state_name").alias("raw_name"),
-        F.col("region"),
+    per_id = strikes.groupBy(
+        zone_date(F.col("timestamp"), zone).alias("strike_date"), F.col("state_id")
     ).agg(
         F.count(F.lit(1)).alias("total_strikes"),
         F.sum("radiance").alias("radiance_sum"),
@@ -119,6 +130,8 @@ def daily_partials(strikes: DataFrame, shapes: DataFrame, zone: str = "UTC") ->
         F.max("radiance").alias("max_radiance"),
         *class_count_columns(),
     )
+    named = join_state_names(per_id, shapes).withColumnRenamed("state_name", "raw_name")
+    return merge_daily_partials(named.drop("state_id"))
 
 
 def merge_daily_partials(*parts: DataFrame) -> DataFrame:

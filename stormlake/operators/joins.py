@@ -16,12 +16,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def state_names(shapes: DataFrame) -> DataFrame:
+def state_names(shapes: DataFrame, checked_broadcast: bool = False) -> DataFrame:
     """The (state_id, state_name, region) dimension.
 
-    No hint is given: Spark broadcasts it when its size estimate (from the
-    file statistics) is under ``spark.sql.autoBroadcastJoinThreshold`` and
-    otherwise plans a shuffle join, so the size is checked without running
-    an extra job.
+    Joins that meet one row per strike pass ``checked_broadcast=True``: the
+    dimension's rows are counted (the boundary column is pruned from that
+    scan) and it is broadcast when under ``MAX_BROADCAST_ROWS``, so the
+    strike side is never shuffled for it. File statistics alone would count
+    the boundary text and could wrongly plan a shuffle join of every strike.
+    Aggregations instead reduce strikes to one row per state id first and
+    join names to that small result, where any join strategy is cheap.
     """
-    return shapes.select("state_id", "state_name", "region")
+    dim = shapes.select("state_id", "state_name", "region")
+    return broadcast_if_small(dim) if checked_broadcast else dim

@@ -101,15 +101,19 @@ def make_point(strikes: DataFrame) -> DataFrame:
     )
 
 
-def join_state_names(strikes: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Left-join raw state name and region by state id (null when there is no such state)."""
-    dim = state_names(shapes).withColumnRenamed("state_id", "_sid")
+def join_state_names(strikes: DataFrame, shapes: DataFrame, per_row: bool = False) -> DataFrame:
+    """Left-join raw state name and region by state id (null when there is no such state).
+
+    ``per_row`` marks a join against one row per strike; the dimension is
+    then broadcast after a size check (see ``state_names``).
+    """
+    dim = state_names(shapes, checked_broadcast=per_row).withColumnRenamed("state_id", "_sid")
     return strikes.join(dim, strikes["state_id"] == dim["_sid"], "left").drop("_sid")
 
 
 def enrich_state(strikes: DataFrame, shapes: DataFrame) -> DataFrame:
     """State name and region per row; unmatched or null ids get Ocean/Unknown and a null region."""
-    joined = join_state_names(strikes, shapes)
+    joined = join_state_names(strikes, shapes, per_row=True)
     return joined.select(
         "event_id", "created_at", "state_id",
         F.coalesce(F.col("state_name"), F.lit(UNKNOWN_STATE)).alias("state_name"),
@@ -119,7 +123,7 @@ def enrich_state(strikes: DataFrame, shapes: DataFrame) -> DataFrame:
 
 def master_view(strikes: DataFrame, shapes: DataFrame) -> DataFrame:
     """The enriched master table: stored columns, intensity, point, state name and region."""
-    joined = join_state_names(with_point(strikes), shapes)
+    joined = join_state_names(with_point(strikes), shapes, per_row=True)
     return joined.select(
         *STORE_COLUMNS,
         intensity_class(F.col("radiance")).alias("intensity_category"),
@@ -132,7 +136,7 @@ def master_view(strikes: DataFrame, shapes: DataFrame) -> DataFrame:
 def map_points(strikes: DataFrame, shapes: DataFrame, start, end, names=None) -> DataFrame:
     """Points behind the dashboard map for chosen state names (default all) and a time range."""
     rows = filter_time_range(strikes, start, end)
-    joined = join_state_names(rows, shapes).withColumn(
+    joined = join_state_names(rows, shapes, per_row=True).withColumn(
         "state_name", F.coalesce(F.col("state_name"), F.lit(UNKNOWN_STATE))
     )
     if names is not None:
