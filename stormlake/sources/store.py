@@ -27,13 +27,19 @@ def with_strike_year(strikes: DataFrame) -> DataFrame:
 
 
 def write_year_partitioned(strikes: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write strikes with one folder per UTC year (every year gets its own folder).
-
-    The data is not shuffled by year first: that would send a whole year to
-    one task. Each task writes its own file into every year folder it holds.
+    """Write strikes with one folder per UTC year, time-ordered inside each folder.
+
+    Rows are range-partitioned on (timestamp, event_id) rather than hashed
+    by year: a hot year is cut into many tasks by sampled quantiles (ties on
+    one instant are split by id), each task holds one contiguous time range
+    and so writes into only one or two year folders, and every file covers
+    a narrow time span whose Parquet statistics let time filters skip it.
+    Without an explicit count, adaptive execution sizes the partitions.
     """
     (
         with_strike_year(strikes)
+        .repartitionByRange("timestamp", "event_id")
+        .sortWithinPartitions("strike_year", "timestamp", "event_id")
         .write.mode(mode)
         .partitionBy("strike_year")
         .parquet(path)
