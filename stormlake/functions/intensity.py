@@ -24,6 +24,22 @@ def intensity_class(radiance: Column) -> Column:
     )
 
 
+def intensity_is(radiance: Column, level: str) -> Column:
+    """True where ``intensity_class(radiance) == level``, as plain range tests on radiance.
+
+    Unlike the class expression, these comparisons reach the Parquet scan as
+    pushed filters, so row groups outside the class's radiance range are
+    skipped. An unknown level matches nothing.
+    """
+    if level == "Low":
+        return radiance < LOW_BELOW
+    if level == "Medium":
+        return (radiance >= LOW_BELOW) & (radiance < MEDIUM_BELOW)
+    if level == "High":
+        return (radiance >= MEDIUM_BELOW) | radiance.isNull()
+    return F.lit(False)
+
+
 def micro(coord: Column) -> Column:
     """A six-place decimal coordinate as exact integer micro-degrees."""
     return (coord.cast("decimal(20,6)") * F.lit(MICRO)).cast("bigint")

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.intensity import ewkt_point, intensity_class, micro
+from ..functions.intensity import ewkt_point, intensity_class, intensity_is, micro
 from ..functions.timeparse import bound_literal, parse_bound
 from ..schema import STORE_COLUMNS, UNKNOWN_STATE
 from .joins import state_names
@@ -44,8 +44,11 @@ def filter_assigned(strikes: DataFrame, assigned: bool = True) -> DataFrame:
 
 
 def filter_intensity(strikes: DataFrame, level: str = "High") -> DataFrame:
-    """Rows of one intensity class, the class being derived from stored radiance."""
-    return strikes.where(intensity_class(F.col("radiance")) == F.lit(level))
+    """Rows of one intensity class, the class being derived from stored radiance.
+
+    The class is tested as a radiance range so the filter reaches the scan.
+    """
+    return strikes.where(intensity_is(F.col("radiance"), level))
 
 
 def filter_flash_type(strikes: DataFrame, types: Iterable[str] = ("CG",)) -> DataFrame:

@@ -75,3 +75,9 @@ def test_no_python_evaluation(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     for node in PYTHON_NODES + PAIR_NODES:
         assert node not in plan
+
+
+def test_intensity_filter_reaches_scan(spark, sf001):
+    plan = plan_text(reports.run_high_intensity_stats(spark, sf001))
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(radiance,150" in pushed and "IsNull(radiance)" in pushed

@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from stormlake.functions.intensity import INTENSITY_LEVELS, intensity_class
 from stormlake.functions.numbers import py_float, py_int64
 from stormlake.operators import aggregates as agg
 from stormlake.operators import spatial as sp
+from stormlake.operators.strikes import filter_intensity
 from stormlake.sources.tables import read_shapes, read_store
 
 from .helpers import data_root
@@ -79,3 +81,12 @@ def test_assignment_independent_of_partitioning(spark):
     assert one.count() == store.count()
     assert one.exceptAll(other).count() == 0
     assert other.exceptAll(one).count() == 0
+
+
+def test_intensity_filter_matches_class(spark):
+    store = read_store(spark, os.path.join(data_root(), "odd"))
+    for level in INTENSITY_LEVELS + ("Unknown",):
+        by_range = filter_intensity(store, level)
+        by_class = store.where(intensity_class(F.col("radiance")) == level)
+        assert by_range.exceptAll(by_class).count() == 0
+        assert by_class.exceptAll(by_range).count() == 0
