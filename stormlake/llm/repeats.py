@@ -1,6 +1,6 @@
 """Removal of passages that occur more than once anywhere in a corpus, exact to the byte.
 
-Every stretch of 200 bytes is a window. A window's anchor is the piece of 24
+Every stretch of 200 bytes is a window. A window's anchor is the piece of 64
 bytes in it with the least hash, so equal windows have equal anchors, at the
 same place. Windows with one anchor are next to each other: together they are
 a span of text.
@@ -32,11 +32,11 @@ from ..session import cut_lineage
 from .texts import mix, read_documents, repeated, slices, text_bytes
 
 LENGTH = 200
-ANCHOR = 24
+ANCHOR = 64
 BLOCK = 40
 #: Bytes of spans in a shard, and in the shards that are merged together; an anchor's spans always are.
-SHARD_BYTES = 1 << 18
-MERGE_BYTES = 1 << 20
+SHARD_BYTES = 1 << 16
+MERGE_BYTES = 1 << 18
 
 _PLACE_BITS = np.uint64(28)
 _PLACE = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
@@ -132,6 +132,13 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([spans.field("anchor"), spans.field("span"), spans.field("copies"), pieces], ["anchor", "span", "copies", "bytes"])
 
 
+def stable_sort(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted symbols and their stable order; their low 28 bits are 0 and hold the place meanwhile."""
+    both = np.sort(symbols | np.arange(len(symbols), dtype=np.uint64))
+    order = (both & _PLACE).view(np.int64)
+    return both & ~_PLACE, order
+
+
 class Shard:
     """Spans' suffixes as strings of 40-byte symbols: their sorted order and Burrows-Wheeler transform.
 
@@ -144,14 +151,15 @@ class Shard:
         first = np.concatenate(([0], np.cumsum(lengths)))
         data = np.frombuffer(b"".join(span + b"\n" for span in spans), np.uint8)
         symbols = np.zeros(len(data) + LENGTH, np.uint64)
-        hashes = Rolling(data).all(BLOCK) | np.uint64(1)
+        hashes = (Rolling(data).all(BLOCK) | (_PLACE + np.uint64(1))) & ~_PLACE
         symbols[: len(hashes)] = hashes
         self.owner = np.repeat(np.arange(len(spans)), lengths)
         left = first[self.owner + 1] - 1 - np.arange(len(data))
         symbols[: len(data)][left < BLOCK] = 0
-        rounds = LENGTH // BLOCK
-        keys = [np.where(left >= BLOCK * i, symbols[BLOCK * i : BLOCK * i + len(data)], 0) for i in range(rounds)]
-        self.order = np.lexsort(keys[::-1])
+        self.order = np.arange(len(data))
+        for at in reversed(range(0, LENGTH, BLOCK)):
+            later = self.order + at
+            self.order = self.order[stable_sort(np.where(left[self.order] >= at, symbols[later], 0))[1]]
         before = self.order - BLOCK
         inside = before >= first[self.owner[self.order]]
         self.transform = np.where(inside, symbols[before], 0)
@@ -164,17 +172,17 @@ def merge(shards: list[Shard]) -> list[np.ndarray]:
 
     Only the transforms are read. Blocks of suffixes that are shorter mean nothing.
     """
-    source = np.repeat(np.arange(len(shards), dtype=np.int16), [len(shard.transform) for shard in shards])
-    block = np.zeros(len(source), np.int64)
+    source = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(shard.transform) for shard in shards])
+    transforms = np.concatenate([shard.transform for shard in shards])
+    block = np.zeros(len(source), np.int32)
     for _ in range(LENGTH // BLOCK):
         symbols = np.empty(len(source), np.uint64)
-        for n, shard in enumerate(shards):
-            symbols[source == n] = shard.transform
-        order = np.argsort(symbols, kind="stable")
-        source, symbols, block = source[order], symbols[order], np.where(symbols[order] == 0, 0, block[order])
+        symbols[np.argsort(source, kind="stable")] = transforms  # each shard's next symbols, in its order
+        symbols, order = stable_sort(symbols)
+        source, block = source[order], np.where(symbols == 0, 0, block[order])
         fresh = np.ones(len(source), bool)
         fresh[1:] = (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])
-        block = np.cumsum(fresh)
+        block = np.cumsum(fresh, dtype=np.int32)
     return [block[source == n] for n in range(len(shards))]
 
 
