@@ -53,8 +53,8 @@ def wkt_to_multipolygon(wkt: Column) -> Column:
                 F.split(F.trim(ring), "\\s*,\\s*"),
                 lambda pt: F.struct(
                     F.when(F.size(F.split(F.trim(pt), "\\s+")) == 2,
-                           degrees_to_micro(F.split(F.trim(pt), "\\s+")[0])).alias("x"),
-                    degrees_to_micro(F.split(F.trim(pt), "\\s+")[1]).alias("y"),
+                           degrees_to_micro(F.get(F.split(F.trim(pt), "\\s+"), 0))).alias("x"),
+                    degrees_to_micro(F.get(F.split(F.trim(pt), "\\s+"), 1)).alias("y"),
                 ),
             ),
         ),

@@ -63,7 +63,7 @@ def py_float_repr(value: Column) -> Column:
     ``1.5e-05``); the digits there may differ in rare cases.
     """
     text = value.cast("string")
-    plain = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.regexp_replace(value.try_cast("decimal(38,22)").cast("string"), "0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     sci = F.regexp_replace(text, "\\.0E", "E")
     sci = F.regexp_replace(sci, "E(-?)([0-9])$", "E$10$2")

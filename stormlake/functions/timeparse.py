@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 ISO_EVENT_TIME = (
     "^(?s)([0-9]{4})-([0-9]{2})-([0-9]{2})"
     "(?:.([0-9]{2})(?::([0-9]{2})(?::([0-9]{2})(?:\\.([0-9]{3}|[0-9]{6}))?)?)?"
-    "(?:([+-])([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\\.([0-9]{6}))?)?|(Z))?)?$"
+    "(?:([+-])([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\\.([0-9]{6}))?)?|(Z))?)?\\z"
 )
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -61,7 +61,7 @@ def instant_from_parts(parts: Column) -> Column:
     offset_us = off_sign * ((off_h.cast("bigint") * 3600 + off_m * 60 + off_s) * 1_000_000 + off_us)
     seconds = ((second.cast("bigint") * 1_000_000 + micros).cast("decimal(12,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
     wall = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
-    valid = (hour < 24) & (minute < 60) & (second < 60) & (F.abs(offset_us) < _MICROS_PER_DAY)
+    valid = (year >= 1) & (hour < 24) & (minute < 60) & (second < 60) & (F.abs(offset_us) < _MICROS_PER_DAY)
     return F.when(parts.isNotNull() & valid, F.timestamp_micros(F.unix_micros(wall) - offset_us))
 
 
@@ -116,9 +116,9 @@ def bound_literal(value) -> Column:
 
 
 def parse_day(value) -> _dt.date:
-    """A calendar date bound from a date, datetime or ISO text."""
+    """A calendar date bound from a date, datetime or ISO text; other text raises a ValueError."""
     if isinstance(value, _dt.datetime):
         return value.date()
     if isinstance(value, _dt.date):
         return value
-    return _dt.date.fromisoformat(str(value).strip()[:10])
+    return _dt.date.fromisoformat(str(value).strip())

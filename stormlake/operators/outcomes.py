@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..functions.intensity import intensity_class, micro
 from ..functions.timeparse import bound_literal, utc_year
 from ..schema import RAW_FIELDS
+from ..session import cut_lineage
 from .validate import DEFAULT_BOX, Box, conformed_columns, validate
 
 LINE_KEY = ["event_id", "received_at", "source_file", "line_no"]
@@ -82,9 +83,10 @@ def line_outcomes(feed: DataFrame, store: DataFrame, box: Box = DEFAULT_BOX) ->
     """Distinct feed lines with copy counts and per-outcome counts.
 
     ``inserted`` is 1 for the one occurrence that is appended, ``duplicates``
-    and ``rejected`` count the remaining occurrences of the line.
+    and ``rejected`` count the remaining occurrences of the line. The checked
+    lines are materialised, so each is parsed once.
     """
-    return outcomes_of_lines(distinct_lines(feed, box), store)
+    return outcomes_of_lines(cut_lineage(distinct_lines(feed, box)), store)
 
 
 def outcomes_of_lines(lines: DataFrame, store: DataFrame) -> DataFrame:

@@ -47,5 +47,6 @@ def assign_all_two_pass(strikes: DataFrame, index: SpatialIndex) -> DataFrame:
 
 def assign_unassigned_two_pass(strikes: DataFrame, index: SpatialIndex) -> DataFrame:
     """Rows without a state get their two-pass state; assigned rows keep theirs."""
-    looked = assign_states_two_pass(strikes.select(*STORE_COLUMNS), index)
-    return _store_form(looked, F.coalesce(F.col("state_id"), F.col("state_id_new")))
+    strikes = strikes.select(*STORE_COLUMNS)
+    looked = assign_states_two_pass(strikes.where(F.col("state_id").isNull()), index)
+    return _store_form(looked, F.col("state_id_new")).unionByName(strikes.where(F.col("state_id").isNotNull()))

@@ -6,14 +6,17 @@ These read the landed feed (and the stored ids) and write nothing.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import outcomes as oc
 from ..operators import validate as vd
-from ..sources.feed_csv import csv_scan
+from ..sources.feed_csv import csv_scan, refused_files
 from ..sources.tables import read_feed, read_feed_files, read_store
 
+log = logging.getLogger(__name__)
+
 # Load time stamped on conformed rows when the caller gives none.
 DEFAULT_LOADED_AT = _dt.datetime(2027, 7, 1, tzinfo=_dt.timezone.utc)
 
@@ -69,8 +72,11 @@ def run_reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_csv_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Raw text rows of every received CSV file that has all required columns."""
-    return csv_scan(read_feed_files(spark, base)).drop("received_at")
+    """Raw text rows of every received CSV file that has all required columns; the others are logged."""
+    files = read_feed_files(spark, base)
+    for row in refused_files(files).toLocalIterator():
+        log.warning("refused %s: no column %s", row.file_name, ", ".join(row.missing))
+    return csv_scan(files).drop("received_at")
 
 
 def run_existing_ids(spark: SparkSession, base: str) -> DataFrame:

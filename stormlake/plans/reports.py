@@ -7,9 +7,12 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timeparse import bound_literal, parse_day
 from ..operators import aggregates as agg
 from ..operators import audits, strikes
 from ..operators.synthetic import seasonal_timestamps, synthetic_strikes
@@ -104,7 +107,9 @@ def run_daily_summary_slice(
     spark: SparkSession, base: str, first="2024-07-01", last="2024-07-31", names=None
 ) -> DataFrame:
     """Daily summary rows for chosen names and a date range, computed from the stored tables."""
-    daily = agg.daily_summary(read_store(spark, base), read_shapes(spark, base))
+    end = parse_day(last) + datetime.timedelta(days=1)
+    strikes = read_store(spark, base).where((F.col("timestamp") >= bound_literal(parse_day(first))) & (F.col("timestamp") < bound_literal(end)))
+    daily = agg.daily_summary(strikes, read_shapes(spark, base))
     return agg.daily_summary_slice(daily, first, last, names)
 
 

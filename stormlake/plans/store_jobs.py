@@ -41,10 +41,10 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(spark, run_dir(spark, job))
 
 
-def _loaded_copy(spark: SparkSession, base: str, job: str) -> Warehouse:
-    """A warehouse whose strike table is a year-partitioned copy of the stored table."""
+def _loaded(spark: SparkSession, base: str, job: str) -> Warehouse:
+    """A warehouse on top of the stored strike table, which is neither copied nor changed."""
     wh = _warehouse(spark, job)
-    wh.write_strikes(read_store(spark, base))
+    wh.adopt_strikes(table_path(base, "strike_store"))
     return wh
 
 
@@ -94,23 +94,23 @@ def read_rejects_schema() -> StructType:
 
 
 def run_append_strikes(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
-    """Append the feed's new strikes (null state) to a copy of the strike table; read it back."""
-    wh = _loaded_copy(spark, base, "append")
-    path = wh.strikes_path()
+    """Append the feed's new strikes (null state) to the strike table, without touching stored rows; read it back."""
+    wh = _loaded(spark, base, "append")
+    path = wh.append_path()
     store = wh.strikes()
     outcomes = cut_lineage(line_outcomes(read_feed(spark, base), store))
     rows = new_strikes(outcomes, loaded_at).select(
         *[F.lit(None).cast("bigint").alias(c) if c == "state_id" else F.col(c) for c in STORE_COLUMNS]
     )
     append_year_partitioned(rows, path)
-    return read_year_partitioned(spark, path, STORE_COLUMNS)
+    return wh.strikes()
 
 
 def run_feed_ingest(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
-    """Ingest the landed feed into a copy of the strike table; return the appended rows."""
-    wh = _loaded_copy(spark, base, "feed-ingest")
+    """Ingest the landed feed on top of the strike table; return the appended rows."""
+    wh = _loaded(spark, base, "feed-ingest")
     result = ingest_feed(
-        read_feed(spark, base), wh.strikes(), wh.strikes_path(), f"{wh.root}/rejects", loaded_at
+        read_feed(spark, base), wh.strikes(), wh.append_path(), f"{wh.root}/rejects", loaded_at
     )
     for row in result.stats.collect():
         log.info("ingest: %s", row.asDict())
@@ -119,19 +119,21 @@ def run_feed_ingest(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT)
 
 def run_feed_ingest_rerun(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Counters of a second full ingest run after a complete first run."""
-    wh = _loaded_copy(spark, base, "feed-rerun")
+    wh = _loaded(spark, base, "feed-rerun")
     feed = read_feed(spark, base)
-    ingest_feed(feed, wh.strikes(), wh.strikes_path(), f"{wh.root}/rejects-1", loaded_at)
-    second = ingest_feed(feed, wh.strikes(), wh.strikes_path(), f"{wh.root}/rejects-2", loaded_at)
+    ingest_feed(feed, wh.strikes(), wh.append_path(), f"{wh.root}/rejects-1", loaded_at)
+    second = ingest_feed(feed, wh.strikes(), wh.append_path(), f"{wh.root}/rejects-2", loaded_at)
     return second.stats
 
 
 def run_file_ingest(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Ingest whole received CSV files in arrival order; one report row per file."""
-    wh = _loaded_copy(spark, base, "file-ingest")
+    wh = _loaded(spark, base, "file-ingest")
     report, _ = ingest_files(
-        read_feed_files(spark, base), wh.strikes(), wh.strikes_path(), f"{wh.root}/rejects", loaded_at
+        read_feed_files(spark, base), wh.strikes(), wh.append_path(), f"{wh.root}/rejects", loaded_at
     )
+    for row in report.toLocalIterator():
+        log.info("file ingest: %s", row.asDict())
     return report
 
 
@@ -198,9 +200,9 @@ def run_daily_summary(spark: SparkSession, base: str, zone: str = "UTC") -> Data
 
 def run_feed_to_dashboard(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Ingest, assign states to unassigned strikes, refresh; return the daily table."""
-    wh = _loaded_copy(spark, base, "dashboard")
+    wh = _loaded(spark, base, "dashboard")
     shapes = read_shapes(spark, base)
-    ingest_feed(read_feed(spark, base), wh.strikes(), wh.strikes_path(), f"{wh.root}/rejects", loaded_at)
+    ingest_feed(read_feed(spark, base), wh.strikes(), wh.append_path(), f"{wh.root}/rejects", loaded_at)
     index = _states_index(spark, base)
     wh.write_strikes(assignment.assign_unassigned_two_pass(wh.strikes().select(*STORE_COLUMNS), index))
     result = wh.refresh_views(shapes)
@@ -211,11 +213,11 @@ def run_feed_to_dashboard(spark: SparkSession, base: str, loaded_at=DEFAULT_LOAD
 
 def run_incremental_daily_summary(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Merge one ingest run's new strikes into the daily table, rewriting only touched months."""
-    wh = _loaded_copy(spark, base, "incremental")
+    wh = _loaded(spark, base, "incremental")
     shapes = read_shapes(spark, base)
     partials = agg.daily_partials(wh.strikes().select(*STORE_COLUMNS), shapes)
     wh.tables.publish({"daily": wh.tables.write("daily", daily_storage(partials), partition_by="strike_month")})
-    result = ingest_feed(read_feed(spark, base), wh.strikes(), wh.strikes_path(), f"{wh.root}/rejects", loaded_at)
+    result = ingest_feed(read_feed(spark, base), wh.strikes(), wh.append_path(), f"{wh.root}/rejects", loaded_at)
     return wh.merge_daily(result.appended.select(*STORE_COLUMNS), shapes)
 
 

@@ -19,7 +19,7 @@ from ..operators.aggregates import COUNT_COLUMNS, daily_partials
 from ..operators.audits import repeated_keys
 from ..operators.strikes import master_view
 from ..schema import DAILY_COLUMNS, STORE_COLUMNS, UNKNOWN_STATE
-from ..session import cut_lineage
+from ..session import cut_lineage, read_if_present
 from ..sources.store import VersionedTables, write_year_partitioned
 
 MASTER_KEY = ["event_id"]
@@ -69,23 +69,26 @@ class Warehouse:
     # strike table -----------------------------------------------------------
     def adopt_strikes(self, path: str) -> None:
         """Publish an existing Parquet strike table as the current version, without copying it."""
-        self.tables.publish({"strikes": path})
+        self.tables.publish({"strikes": path, "appended": self.tables.new_path("appended")})
 
     def strikes(self) -> DataFrame:
-        """The current strike table (stored columns, plus strike_year when partitioned)."""
+        """The current strike table: the published version and what was appended to it."""
         path = self.tables.current_path("strikes")
         if path is None:
             raise ValueError("the warehouse has no strike table yet")
-        return self.spark.read.parquet(path)
+        stored = self.spark.read.parquet(path).select(*STORE_COLUMNS)
+        added = read_if_present(lambda: self.spark.read.parquet(self.append_path()).select(*STORE_COLUMNS))
+        return stored if added is None else stored.unionByName(added)
 
-    def strikes_path(self) -> str | None:
-        return self.tables.current_path("strikes")
+    def append_path(self) -> str | None:
+        """The year-partitioned folder that takes rows appended to the current version, whose files stay as they are."""
+        return self.tables.current_path("appended")
 
     def write_strikes(self, strikes: DataFrame) -> str:
         """Write a new year-partitioned version of the strike table and publish it."""
         path = self.tables.new_path("strikes")
         write_year_partitioned(strikes.select(*STORE_COLUMNS), path)
-        self.tables.publish({"strikes": path})
+        self.adopt_strikes(path)
         return path
 
     # derived tables ---------------------------------------------------------
@@ -113,24 +116,40 @@ class Warehouse:
 
     def daily(self) -> DataFrame | None:
         """The published daily table in its published columns."""
-        d = self.tables.current("daily")
+        d = self._daily_rows()
         return None if d is None else d.select(*DAILY_COLUMNS)
 
+    def _daily_rows(self) -> DataFrame | None:
+        """The published daily table as stored: the last full version, with months merged since then in their place."""
+        entries = self.tables.latest("daily")
+        if "daily" not in entries:
+            return None
+        version, path = entries.pop("daily")
+        months: dict[str, list[int]] = {}
+        for name, (merged, folder) in entries.items():
+            if merged > version:
+                months.setdefault(folder, []).append(int(name.removeprefix("daily/")))
+        replaced = [month for own in months.values() for month in own]
+        rows = self.spark.read.parquet(path).where(~F.col("strike_month").isin(replaced))
+        for folder, own in months.items():
+            rows = rows.unionByName(self.spark.read.parquet(folder).where(F.col("strike_month").isin(own)))
+        return rows
+
     def merge_daily(self, new_strikes: DataFrame, shapes: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Upsert the daily rows touched by new strikes; other months are not rewritten.
 
-        New strikes are summarised, merged with the stored rows of the months
-        they touch, and only those month partitions are overwritten in the
-        current daily version. With a ``batch_id`` (increasing per batch) the
+        New strikes are summarised and merged with the stored rows of the months
+        they touch. Those months are written beside the published table and then
+        published together, so readers see all of the merge or none, and a stop
+        at any point loses nothing. With a ``batch_id`` (increasing per batch) the
         merge is idempotent: months already holding that batch are skipped, so
         a replayed batch is not counted twice.
         """
-        path = self.tables.current_path("daily")
-        if path is None:
+        stored = self._daily_rows()
+        if stored is None:
             raise ValueError("the warehouse has no daily table yet")
         tag = -1 if batch_id is None else int(batch_id)
         fresh = daily_storage(daily_partials(new_strikes, shapes)).withColumn("last_batch", F.lit(tag).cast("bigint"))
-        stored = self.spark.read.parquet(path)
         months = fresh.select("strike_month").distinct()
         if batch_id is not None:
             done = stored.groupBy("strike_month").agg(F.max("last_batch").alias("_b")).where(F.col("_b") >= tag)
@@ -151,12 +170,8 @@ class Warehouse:
             "avg_radiance",
             F.when(F.col("radiance_n") > 0, F.col("radiance_sum").cast("double") / F.col("radiance_n")),
         ).select(*fresh.columns)
-        merged = cut_lineage(merged)
-        if not merged.isEmpty():
-            prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                merged.write.mode("overwrite").partitionBy("strike_month").parquet(path)
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-        return self.spark.read.parquet(path).select(*DAILY_COLUMNS)
+        touched = [row.strike_month for row in months.collect()]
+        if touched:
+            path = self.tables.write("daily-months", merged)
+            self.tables.publish({f"daily/{month}": path for month in touched})
+        return self.daily()

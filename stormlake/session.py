@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -64,16 +66,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread the rows of a scan over the cluster's cores before CPU-heavy per-row work.
 
-    Large inputs already arrive in many splits and pass through unchanged.
-    An input that arrives in fewer splits than cores (for example one file
-    with a single row group) is redistributed round-robin, so parsing or
-    geometry tests do not run in one task. An explicit partition count is
-    kept as given by adaptive execution.
+    For tables of fewer files than cores, whose few row groups would
+    otherwise be parsed in as many tasks. Only the file list is looked at;
+    nothing runs.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores else scan
+
+
+def plan_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a result's size, from file sizes and the plan."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+
+
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The result of ``read``, or None if its path doesn't exist; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -19,6 +19,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ..functions.timeparse import utc_year
 from ..schema import RAW_FIELDS
+from ..session import plan_bytes, read_if_present
+
+
+#: Bytes of input, as Spark estimates them, for each file of a clustered table.
+FILE_BYTES = 256 << 20
 
 
 def with_strike_year(strikes: DataFrame) -> DataFrame:
@@ -71,12 +76,12 @@ def clustered_write(
 
     Files then hold disjoint, ordered ranges of the sort columns, so the
     Parquet min/max statistics let time and state filters skip whole files
-    and row groups. ``files`` defaults to Spark's shuffle partition count.
+    and row groups. ``files`` follows from the input's size by default.
     With ``partition_by`` (e.g. ``strike_year``) the output also gets one
     folder per value; since each task holds one contiguous range, a folder
     receives files from only the few tasks whose range reaches into it.
     """
-    n = files or int(strikes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = files or max(strikes.sparkSession.sparkContext.defaultParallelism, plan_bytes(strikes) // FILE_BYTES)
     writer = (
         strikes.repartitionByRange(n, *sort_columns)
         .sortWithinPartitions(*sort_columns)
@@ -116,6 +121,7 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType([StructField(c, StringType()) for c in RAW_FIELDS + ["_errors"]])
     return (
         spark.read.schema(schema)
+        .option("recursiveFileLookup", True)
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
@@ -162,10 +168,7 @@ class VersionedTables:
         return path
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-        except Exception:
-            return None
+        return read_if_present(lambda: self.spark.read.schema(_LOG_SCHEMA).json(self.log_path))
 
     def latest_version(self) -> int:
         log = self._log()
@@ -189,6 +192,14 @@ class VersionedTables:
         row = log.where(F.col("name") == name).orderBy(F.desc("version")).select("path").first()
         return row[0] if row else None
 
+    def latest(self, prefix: str) -> dict[str, tuple[int, str]]:
+        """Version and path of the latest entry of each name that starts with ``prefix``."""
+        log = self._log()
+        if log is None:
+            return {}
+        last = log.where(F.col("name").startswith(prefix)).groupBy("name").agg(F.max(F.struct("version", "path")).alias("last"))
+        return {row.name: (row.last.version, row.last.path) for row in last.collect()}
+
     def current(self, name: str) -> DataFrame | None:
         path = self.current_path(name)
         return None if path is None else self.spark.read.parquet(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import FEED_FILES_SCHEMA, FEED_SCHEMA, RAW_FIELDS, SHAPES_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
+from ..session import spread
 
 
 def table_path(base: str, name: str) -> str:
@@ -32,14 +33,13 @@ def read_store(spark: SparkSession, base: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, base: str) -> DataFrame:
     """Raw feed lines: file, line number, arrival time and seven text fields."""
-    return read_typed(spark, base, "strike_feed", FEED_SCHEMA).select(
-        "source_file", "line_no", "received_at", *RAW_FIELDS
-    )
+    feed = read_typed(spark, base, "strike_feed", FEED_SCHEMA)
+    return spread(feed).select("source_file", "line_no", "received_at", *RAW_FIELDS)
 
 
 def read_feed_files(spark: SparkSession, base: str) -> DataFrame:
     """Whole received CSV files, one row per file."""
-    return read_typed(spark, base, "feed_files", FEED_FILES_SCHEMA).select("file_name", "received_at", "body")
+    return spread(read_typed(spark, base, "feed_files", FEED_FILES_SCHEMA)).select("file_name", "received_at", "body")
 
 
 def read_shapes(spark: SparkSession, base: str) -> DataFrame:

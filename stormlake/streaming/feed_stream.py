@@ -42,7 +42,7 @@ from ..operators.outcomes import (
 )
 from ..plans.warehouse import Warehouse
 from ..schema import FEED_SCHEMA, STORE_COLUMNS
-from ..session import cut_lineage
+from ..session import cut_lineage, read_if_present
 from ..sources.store import append_year_partitioned, write_rejects
 
 log = logging.getLogger(__name__)
@@ -50,11 +50,7 @@ log = logging.getLogger(__name__)
 
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` has committed (its success marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except Exception:
-        return False
+    return read_if_present(lambda: spark.read.text(f"{path}/_SUCCESS")) is not None
 
 
 class FeedStream:
@@ -95,7 +91,6 @@ class FeedStream:
             validated = cut_lineage(validated_lines(feed, keep_rejected_text=True))
             outcomes = cut_lineage(outcomes_of_lines(collapse_copies(validated), wh.strikes()))
             rows = with_ingest_columns(new_strikes(outcomes, self.loaded_at))
-            rows.write.mode("overwrite").parquet(rows_path)
             rejects = f"{self.progress}/rejects/batch={batch_id}"
             if not _committed(spark, rejects):
                 write_rejects(rejected_from_validated(validated), rejects)
@@ -103,11 +98,12 @@ class FeedStream:
                 ingest_stats(outcomes).withColumn("batch", F.lit(batch_id).cast("bigint"))
                 .write.mode("overwrite").parquet(f"{self.progress}/counters/batch={batch_id}")
             )
+            rows.write.mode("overwrite").parquet(rows_path)  # last: it marks the batch as decided and reported
         rows = spark.read.parquet(rows_path)
         pending = rows.join(stored_ids(wh.strikes()), "event_id", "left_anti")
         pending = cut_lineage(pending)
         if not pending.isEmpty():
-            append_year_partitioned(pending.select(*STORE_COLUMNS), wh.strikes_path())
+            append_year_partitioned(pending.select(*STORE_COLUMNS), wh.append_path())
         if self.shapes is not None:
             wh.merge_daily(rows.select(*STORE_COLUMNS), self.shapes, batch_id)
         log.info("stream batch %s committed", batch_id)
