@@ -125,15 +125,14 @@ class Warehouse:
         if "daily" not in entries:
             return None
         version, path = entries.pop("daily")
-        months: dict[str, list[int]] = {}
-        for name, (merged, folder) in entries.items():
-            if merged > version:
-                months.setdefault(folder, []).append(int(name.removeprefix("daily/")))
-        replaced = [month for own in months.values() for month in own]
-        rows = self.spark.read.parquet(path).where(~F.col("strike_month").isin(replaced))
-        for folder, own in months.items():
-            rows = rows.unionByName(self.spark.read.parquet(folder).where(F.col("strike_month").isin(own)))
-        return rows
+        merged = {int(name.removeprefix("daily/")): folder for name, (at, folder) in entries.items() if at > version}
+        rows = self.spark.read.parquet(path)
+        if not merged:
+            return rows
+        current = [f"{month} {folder}" for month, folder in merged.items()]
+        months = self.spark.read.parquet(*sorted(set(merged.values())))
+        months = months.where(F.concat_ws(" ", F.col("strike_month").cast("string"), "folder").isin(current)).drop("folder")
+        return rows.where(~F.col("strike_month").isin(list(merged))).unionByName(months)
 
     def merge_daily(self, new_strikes: DataFrame, shapes: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Upsert the daily rows touched by new strikes; other months are not rewritten.
@@ -172,6 +171,7 @@ class Warehouse:
         ).select(*fresh.columns)
         touched = [row.strike_month for row in months.collect()]
         if touched:
-            path = self.tables.write("daily-months", merged)
+            path = self.tables.new_path("daily-months")
+            merged.withColumn("folder", F.lit(path)).write.parquet(path)
             self.tables.publish({f"daily/{month}": path for month in touched})
         return self.daily()

@@ -79,7 +79,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def plan_bytes(df: DataFrame) -> int:
     """Spark's estimate of a result's size, from file sizes and the plan."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
