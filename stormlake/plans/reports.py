@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from ..functions.timeparse import bound_literal, parse_day
 from ..operators import aggregates as agg
 from ..operators import audits, strikes
+from ..operators.density import ground_flash_density
+from ..operators.storms import storm_episodes
 from ..operators.synthetic import seasonal_timestamps, synthetic_strikes
-from ..sources.tables import read_shapes, read_store
+from ..sources.tables import read_ledger, read_shapes, read_store
 
 
 def run_time_range_stats(spark: SparkSession, base: str, start="2023-01-01", end="2023-12-31") -> DataFrame:
@@ -141,6 +143,16 @@ def run_unique_key_audit(spark: SparkSession, base: str) -> DataFrame:
     return audits.unique_key_audit(shapes, master, daily)
 
 
+def run_ground_flash_density(spark: SparkSession, base: str) -> DataFrame:
+    """Mean yearly cloud-to-ground flashes per square kilometre and grid cell."""
+    return ground_flash_density(read_ledger(spark, base))
+
+
+def run_storm_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Storms of strikes at most 0.1 degrees and 30 minutes apart from the next."""
+    return storm_episodes(read_ledger(spark, base))
+
+
 def run_seasonal_timestamps(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """A repeatable monsoon-weighted synthetic UTC time for every stored event id."""
     return seasonal_timestamps(read_store(spark, base), seed)
@@ -345,3 +357,18 @@ UNION ALL
 SELECT 'strike_date,state_name', CAST(strike_date AS VARCHAR) || '|' || state_name, count(*)::BIGINT
 FROM ({DAILY_SUMMARY_SQL}) GROUP BY strike_date, state_name HAVING count(*) > 1
 """
+
+GROUND_FLASH_DENSITY_SQL = """
+WITH cells AS (
+  SELECT floor(longitude * 4)::BIGINT AS cell_x, floor(latitude * 4)::BIGINT AS cell_y, count(*)::BIGINT AS cg_strikes
+  FROM strike_ledger
+  WHERE flash_type = 'CG' AND latitude BETWEEN 6.5 AND 35.5 AND longitude BETWEEN 68.0 AND 97.5
+    AND year(timezone('UTC', "timestamp")) BETWEEN 2021 AND 2026
+  GROUP BY 1, 2
+),
+sized AS (
+  SELECT *, 6371.0088 * 6371.0088 * radians(0.25) * (sin(radians((cell_y + 1) * 0.25)) - sin(radians(cell_y * 0.25))) AS area_km2
+  FROM cells
+)
+SELECT *, cg_strikes / area_km2 / 6 AS yearly_density FROM sized
+"""

@@ -1,7 +1,7 @@
 """Readers for the strike tables stored as Parquet under one folder.
 
-A folder holds ``strike_store``, ``strike_feed``, ``feed_files`` and
-``state_shapes``, each as ``<name>.parquet`` (a file or a folder of files).
+A folder holds ``strike_store``, ``strike_ledger`` (one row per event id),
+``strike_feed``, ``feed_files`` and ``state_shapes``, each as ``<name>.parquet`` (a file or a folder of files).
 Reads select columns by name, so Catalyst prunes the rest at the scan.
 """
 
@@ -31,6 +31,11 @@ def read_store(spark: SparkSession, base: str) -> DataFrame:
     return read_typed(spark, base, "strike_store", STORE_SCHEMA).select(*STORE_COLUMNS)
 
 
+def read_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The stored strike table of a store without reloads: one row per event id."""
+    return read_typed(spark, base, "strike_ledger", STORE_SCHEMA).select(*STORE_COLUMNS)
+
+
 def read_feed(spark: SparkSession, base: str) -> DataFrame:
     """Raw feed lines: file, line number, arrival time and seven text fields."""
     feed = read_typed(spark, base, "strike_feed", FEED_SCHEMA)

@@ -35,7 +35,7 @@ def normalised(rows) -> list[tuple]:
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
 
 
-def duckdb_rows(base: str, sql: str, tables=("strike_store", "strike_feed", "state_shapes", "feed_files")):
+def duckdb_rows(base: str, sql: str, tables=("strike_store", "strike_ledger", "strike_feed", "state_shapes", "feed_files")):
     import duckdb
 
     con = duckdb.connect()

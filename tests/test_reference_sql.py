@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from stormlake.plans import reports, store_jobs
+from stormlake.plans import reports, store_jobs, upkeep
 
 from .helpers import assert_same, data_root, duckdb_rows
 
@@ -41,6 +41,8 @@ CASES = [
     ("master_view", store_jobs.run_master_view, store_jobs.MASTER_VIEW_SQL),
     ("daily_summary", store_jobs.run_daily_summary, reports.DAILY_SUMMARY_SQL),
     ("refresh_views", store_jobs.run_refresh_views, store_jobs.REFRESH_VIEWS_SQL),
+    ("ground_flash_density", reports.run_ground_flash_density, reports.GROUND_FLASH_DENSITY_SQL),
+    ("reload_repair", upkeep.run_reload_repair, upkeep.RELOAD_REPAIR_SQL),
 ]
 
 
