@@ -77,4 +77,4 @@ def drop_boilerplate(pages: DataFrame, site: str, text: str = "text") -> DataFra
 def run_drop_page_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page without the lines that its site repeats."""
     pages = read_table(spark, folder, "pages").select("page_id", host(F.col("url")).alias("host"), page_text(F.col("html")).alias("text"))
-    return drop_boilerplate(pages, "host")
+    return drop_boilerplate(cut_lineage(pages), "host")  # counted and cut: parse each page once
