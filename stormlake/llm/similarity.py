@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..session import cut_lineage
-from .components import components
 from .texts import mix, read_documents, shingles, slices, text_bytes, words
 
 WIDTH = 5
