@@ -13,7 +13,7 @@ from stormlake.llm.boilerplate import drop_boilerplate
 from stormlake.llm.language import build_dictionaries, identify
 from stormlake.llm.mixing import mix_sources
 from stormlake.llm.packing import pack_documents
-from stormlake.llm.similarity import near_duplicates
+from stormlake.llm.similarity import keep_one_of_each_class
 from stormlake.llm.texts import read_documents
 from stormlake.session import run_dir
 
@@ -38,13 +38,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
-    found = near_duplicates(docs)
-    leaders = found.where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    return _documents(docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return _documents(keep_one_of_each_class(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights, in the order of the mix.
+    """Repeat or leave out documents so that sources reach their target weights.
 
     A document of which the mix takes a part only stays if that is half or more.
     """

@@ -31,7 +31,8 @@ CONTEXT_WORDS = {
     "local_phone": r"phone|\bcall\b|\btel\b|mobile|\bfax\b|telefon|téléphone|teléfono",
 }
 
-_IN_NUMBER, _IN_DOMAIN, _OTHER = "", "", ""
+#: Characters for private use, which stand for separators inside a number or a domain, and for themselves.
+_IN_NUMBER, _IN_DOMAIN, _OTHER = "\ue000", "\ue001", "\ue002"
 _LOCAL = f"[A-Za-z0-9.{_IN_DOMAIN}_%+-]"
 EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++{_IN_DOMAIN}[A-Za-z0-9{_IN_DOMAIN}-]++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"

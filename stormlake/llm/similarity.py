@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import components
@@ -151,6 +151,11 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"key": key[links > 0], "links": links[links > 0].astype(np.int64), "to": to[links > 0]})
 
 
+def row_id() -> Column:
+    """The doc_id with a hash of the text, which tells rows apart whose doc_id is missing or repeated; missing ones come last."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("hash"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The class and the number of links of each row of ``docs`` (doc_id, text).
 
@@ -158,9 +163,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     of 0.8 or more; class_id is the least doc_id that a chain of links
     reaches, and n_links the number of other documents linked directly, equal
     ones included. Null and empty texts are linked to nothing and are their
-    own class. Repeated rows count as documents of their own.
+    own class. Repeated rows count as documents of their own, and so do rows
+    with the same doc_id or none; a class in which no row has one is null.
+    """
+    found = _linked(docs.select(row_id().alias("doc_id"), "text"))
+    return found.select("doc_id.doc_id", F.col("class_id.doc_id").alias("class_id"), "n_links")
+
+
+def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each class, the one with the least doc_id stays.
+
+    Rows with the same doc_id and other texts are different documents. Of
+    equal rows one stays.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    named = docs.withColumn("_row", row_id())
+    found = _linked(named.select(F.col("_row").alias("doc_id"), "text"))
+    kept = found.where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("_row")).distinct()
+    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
+def _linked(docs: DataFrame) -> DataFrame:
+    """doc_id, class_id and n_links of each row, where doc_id is a ``row_id``."""
+    docs = docs.withColumn("text", F.col("text").cast("string"))
     signed = cut_lineage(signatures(docs, band_count()))
     sets = cut_lineage(signed.where("key != 0").groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
     buckets = sets.select("key", F.explode("bands").alias("band"))

@@ -115,6 +115,19 @@ def test_large_group_of_near_copies_in_blocks(spark, monkeypatch):
     assert {r.class_id for r in got} == {0}
 
 
+def test_missing_and_repeated_ids_of_near_duplicates(spark, texts):
+    base = texts[10]
+    near = base.replace(base.split()[60], "changed", 1)
+    rows = [(None, base), (None, near), (None, "some other words that are alone here"), (7, "words of one document"), (7, "and those of another"), (7, "and those of another"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(r.n_links for r in similarity.near_duplicates(table).collect())
+    assert got == [0, 0, 0, 1, 1, 1, 1]
+    kept = [r.text for r in similarity.keep_one_of_each_class(table).collect()]
+    assert len(kept) == 5 and set(kept) > {None, rows[2][1], rows[3][1], rows[4][1]}
+    named = similarity.near_duplicates(table.union(spark.createDataFrame([(9, base)], table.schema))).where("n_links = 2").collect()
+    assert [r.class_id for r in named] == [9, 9, 9]
+
+
 def test_token_counts_follow_edits(docs, texts):
     draw, encoding = random.Random(3), packing.load_encoding(packing.read_ranks(packing.tokenizer_folder()))
     for text in texts.values():
