@@ -54,17 +54,19 @@ def high_intensity_stats(strikes: DataFrame, start="2021-01-01", end="2025-12-31
     )
 
 
-def state_stats(strikes: DataFrame, shapes: DataFrame, start="2023-01-01", end="2023-12-31") -> DataFrame:
+def state_stats(strikes: DataFrame, shapes: DataFrame | None, start="2023-01-01", end="2023-12-31") -> DataFrame:
     """Per state name (Ocean/Unknown included): count and mean radiance in a UTC time range.
 
     Strikes are first reduced to one row per state id; names are joined to
-    that result and states sharing a name are merged.
+    that result and states sharing a name are merged. Rows of the master table
+    have their names already and need no ``shapes``.
     """
-    per_id = filter_time_range(strikes, start, end).groupBy("state_id").agg(
+    named = "state_name" in strikes.columns
+    per_id = filter_time_range(strikes, start, end).groupBy("state_name" if named else "state_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("radiance").alias("_sum"), F.count("radiance").alias("_nr")
     )
     n = F.sum("_nr")
-    return join_state_names(per_id, shapes).groupBy(
+    return (per_id if named else join_state_names(per_id, shapes)).groupBy(
         F.coalesce(F.col("state_name"), F.lit(UNKNOWN_STATE)).alias("state_name")
     ).agg(
         F.sum("_n").alias("strikes"),
@@ -72,7 +74,7 @@ def state_stats(strikes: DataFrame, shapes: DataFrame, start="2023-01-01", end="
     )
 
 
-def state_ranking(strikes: DataFrame, shapes: DataFrame, start="2023-01-01", end="2023-12-31") -> DataFrame:
+def state_ranking(strikes: DataFrame, shapes: DataFrame | None, start="2023-01-01", end="2023-12-31") -> DataFrame:
     """State names ranked by strike count, most first; ties share a rank.
 
     The window runs over the per-name result, whose size is bounded by the

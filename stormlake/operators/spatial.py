@@ -37,12 +37,13 @@ from ..functions.geometry import (
     wkt_to_multipolygon,
 )
 from ..functions.intensity import micro
-from ..session import spread
+from ..session import cut_lineage, spread
 
 # Default tolerance of the proximity pass, in degrees.
 DEFAULT_TOLERANCE = 0.05
-# Largest index (edge entries) that is broadcast to every task.
-MAX_BROADCAST_EDGES = 20_000_000
+# Largest index that is broadcast to every task, and the bytes of one of its edges or boxes.
+MAX_BROADCAST_BYTES = 256 << 20
+ENTRY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -187,14 +188,11 @@ def box_index(states: DataFrame, cell_deg: float = 1.0) -> DataFrame:
     )
 
 
-def _maybe_broadcast(index: DataFrame, weight_col: str | None = None) -> DataFrame:
-    """Broadcast a lookup index when its measured size is under the limit."""
-    index = index.persist()
-    if weight_col is None:
-        size = index.count()
-    else:
-        size = index.agg(F.sum(weight_col)).first()[0] or 0
-    return F.broadcast(index) if size <= MAX_BROADCAST_EDGES else index
+def _maybe_broadcast(index: DataFrame, entries: Column) -> DataFrame:
+    """Write a lookup index once, and broadcast it when its rows' entries together are under the limit."""
+    index = cut_lineage(index)
+    size = (index.agg(F.sum(entries)).first()[0] or 0) * ENTRY_BYTES
+    return F.broadcast(index) if size <= MAX_BROADCAST_BYTES else index
 
 
 @dataclass
@@ -207,13 +205,10 @@ class SpatialIndex:
 
     @classmethod
     def build(cls, states: DataFrame, grid: GridSpec = GridSpec()) -> "SpatialIndex":
-        bands = band_index(states, grid).withColumn(
-            "_w", F.aggregate("cands", F.lit(0), lambda a, c: a + F.size(c["edges"]))
-        )
-        cells = cell_index(states, grid).withColumn(
-            "_w", F.aggregate("near", F.lit(0), lambda a, c: a + F.size(c["edges"]))
-        )
-        return cls(_maybe_broadcast(bands, "_w").drop("_w"), _maybe_broadcast(cells, "_w").drop("_w"), grid)
+        states = cut_lineage(states)  # read for both tables
+        edges = lambda column: F.aggregate(column, F.lit(0), lambda a, c: a + F.size(c["edges"]))
+        bands = _maybe_broadcast(band_index(states, grid), edges("cands"))
+        return cls(bands, _maybe_broadcast(cell_index(states, grid), edges("near")), grid)
 
 
 def with_point_columns(strikes: DataFrame) -> DataFrame:
@@ -301,8 +296,8 @@ def within_join(strikes: DataFrame, index: SpatialIndex) -> DataFrame:
 
 def dwithin_join(strikes: DataFrame, index: SpatialIndex) -> DataFrame:
     """One row per strike row and state within the tolerance, with the distance (0 inside)."""
-    looked = _lookup(strikes, index)
-    inside = _inside_ids()
+    looked = _lookup(strikes, index).withColumn("_inside", _inside_ids())
+    inside = F.col("_inside")
     near = _near_candidates(index.grid.tol_u)
     pairs = F.concat(
         F.transform(inside, lambda s: F.struct(F.lit(0.0).alias("d2"), s.alias("state_id"))),
@@ -319,7 +314,7 @@ def dwithin_join(strikes: DataFrame, index: SpatialIndex) -> DataFrame:
 
 def bbox_join(strikes: DataFrame, states: DataFrame) -> DataFrame:
     """One row per strike row and state whose bounding box holds the point, edges included."""
-    idx = _maybe_broadcast(box_index(states))
+    idx = _maybe_broadcast(box_index(states), F.size("boxes"))
     p = with_point_columns(strikes).withColumn("_cx", _floor_div(F.col("geom_x"), MICRO)).withColumn(
         "_cy", _floor_div(F.col("geom_y"), MICRO)
     )

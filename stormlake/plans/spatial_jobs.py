@@ -10,8 +10,8 @@ from ..sources.tables import read_shapes, read_store
 
 
 def states_and_index(spark: SparkSession, base: str, grid: sp.GridSpec = sp.GridSpec()):
-    """The parsed state dimension (persisted) and its lookup index."""
-    states = sp.boundary_load(read_shapes(spark, base)).persist()
+    """The parsed state dimension and its lookup index."""
+    states = sp.boundary_load(read_shapes(spark, base))
     return states, sp.SpatialIndex.build(states, grid)
 
 

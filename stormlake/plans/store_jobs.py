@@ -138,8 +138,7 @@ def run_file_ingest(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT)
 
 
 def _states_index(spark: SparkSession, base: str):
-    states = sp.boundary_load(read_shapes(spark, base)).persist()
-    return sp.SpatialIndex.build(states)
+    return sp.SpatialIndex.build(sp.boundary_load(read_shapes(spark, base)))
 
 
 def _assign_and_refresh(spark: SparkSession, base: str, job: str, transform) -> DataFrame:

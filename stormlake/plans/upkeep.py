@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from ..functions.timeparse import utc_date
 from ..operators import spatial as sp
+from ..operators.aggregates import state_ranking
 from ..schema import STORE_COLUMNS
 from ..session import configure, run_dir
 from ..sources.tables import read_feed, read_shapes, read_store, table_path
 from .assignment import assign_all_two_pass
 from .feed_jobs import DEFAULT_LOADED_AT
 from .ingest import ingest_feed
+from .reports import STATE_RANKING_SQL
 from .spatial_jobs import states_and_index
 from .warehouse import Warehouse
 
@@ -114,8 +116,20 @@ def run_refresh_lag_report(spark: SparkSession, base: str, loaded_at=DEFAULT_LOA
     return refresh_lag(warehouse)
 
 
+def run_published_state_ranking(spark: SparkSession, base: str, start="2023-01-01", end="2023-12-31") -> DataFrame:
+    """State names ranked by strikes as the dashboard reads them: from the published master table, without a join."""
+    warehouse = _on_top_of(spark, base, "strike_ledger", "published-ranking")
+    warehouse.refresh_views(read_shapes(spark, base))
+    master = warehouse.master()
+    if master is None:
+        raise ValueError("no master table is published: the stored event ids repeat")
+    return state_ranking(master, None, start, end)
+
+
 # Reference SQL (DuckDB).
 
+PUBLISHED_STATE_RANKING_SQL = STATE_RANKING_SQL.replace("strike_store", "strike_ledger")
+
 RELOAD_REPAIR_SQL = """
 SELECT event_id, latitude, longitude, "timestamp", radiance, flash_type, quality_flag, state_id, created_at
 FROM strike_store

@@ -36,9 +36,10 @@ def py_int64(text):
     if text is None:
         return None
     s = text.strip()
-    if not _INT.match(s) or len(s) > 40:
+    digits = s.lstrip("+-").replace("_", "").lstrip("0")
+    if not _INT.match(s) or len(digits) > 19:
         return None
-    v = int(s)
+    v = int(digits or "0") * (-1 if s[0] == "-" else 1)
     return v if -(2**63) <= v < 2**63 else None
 
 

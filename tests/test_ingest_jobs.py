@@ -17,7 +17,7 @@ from stormlake.functions.numbers import py_float_repr
 from stormlake.functions.timeparse import parse_day, parse_event_time
 from stormlake.operators import outcomes as oc
 from stormlake.operators import validate as vd
-from stormlake.plans import feed_jobs, store_jobs
+from stormlake.plans import feed_jobs, spatial_jobs, store_jobs
 from stormlake.plans.warehouse import Warehouse, daily_storage
 from stormlake.operators.aggregates import daily_partials
 from stormlake.schema import FEED_SCHEMA, SHAPES_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
@@ -140,3 +140,41 @@ def test_bounds_flash_types_and_flags(spark):
     assert [key for key, found in sorted(errors.items()) if found] == [("a", 3), ("b", 3)]
     assert "99.0" in errors["a", 3]
     assert oc.distinct_lines(feed).count() == 6
+
+
+@pytest.fixture(scope="module")
+def places(spark, tmp_path_factory):
+    """Strikes inside state 1 (events 1 and 2), just outside it (3) and far from it (4 and 5), with two received files."""
+    base = str(tmp_path_factory.mktemp("places"))
+    at = {1: ("15", None), 2: ("15", 9), 3: ("20.04", None), 4: ("30", 9), 5: ("30", None)}
+    stored = [STORED | {"event_id": n, "latitude": Decimal(latitude), "state_id": state} for n, (latitude, state) in at.items()]
+    for name, rows, schema in (("strike_feed", FEED, FEED_SCHEMA), ("strike_store", stored, STORE_SCHEMA), ("state_shapes", SHAPES, SHAPES_SCHEMA)):
+        _rows(spark, rows, schema).write.parquet(f"{base}/{name}.parquet")
+    line = "{},{},75,2023-07-01T10:00:00Z,5,CG,0\n"
+    body = "event_id,latitude,longitude,timestamp,radiance,flash_type,quality_flag\n" + line.format(1, 15) + line.format(20, 15) + line.format(21, 99)
+    files = [("a.csv", EARLY, body), ("b.csv", LATE, "event_id\n7\n"), ("c.csv", LATE, body)]
+    spark.createDataFrame(files, "file_name string, received_at timestamp, body string").write.parquet(f"{base}/feed_files.parquet")
+    return base
+
+
+@pytest.mark.parametrize("job, states", [
+    (store_jobs.run_backfill_states, [1, 9, None, 9, None]),
+    (store_jobs.run_reassign_states, [1, 1, None, 9, None]),
+    (store_jobs.run_state_assignment_refresh, [1, 1, 1, None, None]),
+])
+def test_assigned_states(spark, places, job, states):
+    assert [r.state_id for r in job(spark, places).orderBy("event_id").collect()] == states
+
+
+def test_match_coverage(spark, places):
+    assert tuple(spatial_jobs.run_match_coverage(spark, places).first()) == (2, 1, 3, 5, 0.6)
+
+
+def test_feed_reaches_the_dashboard(spark, places):
+    daily = store_jobs.run_feed_to_dashboard(spark, places).collect()
+    assert {r.state_name: r.total_strikes for r in daily} == {"North": 2, "Ocean/Unknown": 5}
+
+
+def test_report_of_received_files(spark, places):
+    report = store_jobs.run_file_ingest(spark, places).orderBy("file_name").collect()
+    assert [tuple(r) for r in report] == [("a.csv", "loaded", 3, 1, 1, 1), ("b.csv", "missing_columns", None, None, None, None), ("c.csv", "loaded", 3, 0, 2, 1)]

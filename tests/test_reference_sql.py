@@ -42,6 +42,7 @@ CASES = [
     ("daily_summary", store_jobs.run_daily_summary, reports.DAILY_SUMMARY_SQL),
     ("refresh_views", store_jobs.run_refresh_views, store_jobs.REFRESH_VIEWS_SQL),
     ("ground_flash_density", reports.run_ground_flash_density, reports.GROUND_FLASH_DENSITY_SQL),
+    ("published_state_ranking", upkeep.run_published_state_ranking, upkeep.PUBLISHED_STATE_RANKING_SQL),
     ("reload_repair", upkeep.run_reload_repair, upkeep.RELOAD_REPAIR_SQL),
 ]
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import collections
+import csv
+import io
 import math
 import os
 
@@ -11,7 +13,9 @@ from pyspark.sql import Row
 
 from stormlake.operators import outcomes as oc
 from stormlake.operators import validate as vd
-from stormlake.sources.tables import read_feed, read_store
+from stormlake.schema import RAW_FIELDS
+from stormlake.sources.feed_csv import csv_scan
+from stormlake.sources.tables import read_feed, read_feed_files, read_store
 
 from . import rules
 from .helpers import data_root
@@ -71,6 +75,53 @@ def test_event_times(feed_case):
     assert got == exp
 
 
+def test_flash_types_and_quality_flags(feed_case):
+    _, feed, rows = feed_case
+    got = collections.Counter((r.source_file, r.line_no, (r.flash_norm or "", r.flash_ok or False)) for r in vd.normalize_flash_type(feed).collect())
+    norm = lambda r: (r["flash_type"] or "").strip().upper()
+    assert got == _by_line(rows, lambda r: (norm(r), norm(r) in ("CG", "IC", "CC")))
+    got = collections.Counter((r.source_file, r.line_no, (r.quality_text or "", r.quality_value)) for r in vd.check_quality_flag(feed).collect())
+    flag = lambda r: (r["quality_flag"] or "").strip()
+    assert got == _by_line(rows, lambda r: (flag(r), int(flag(r)) if flag(r) in ("0", "1", "2") else None))
+
+
+def test_bounds(feed_case):
+    _, feed, rows = feed_case
+    got = collections.Counter((r.source_file, r.line_no, (r.lat_error, r.lon_error)) for r in vd.check_bounds(feed).collect())
+
+    def messages(row):
+        found = []
+        for name, low, high in (("latitude", 6.5, 35.5), ("longitude", 68.0, 97.5)):
+            value = rules.py_float(row[name])
+            found.append(None if low <= value <= high else f"{name} {value!r} outside India bounds")
+        return tuple(found)
+
+    parsed = [r for r in rows if None not in (rules.py_float(r["latitude"]), rules.py_float(r["longitude"]))]
+    assert got == _by_line(parsed, messages)
+
+
+def test_each_line_is_on_one_side(feed_case):
+    _, feed, rows = feed_case
+    got = collections.Counter((r.source_file, r.line_no, (r.side, r.errors, r.event_id)) for r in vd.split_valid_rejected(feed).collect())
+
+    def side(row):
+        errors = rules.errors(row)
+        return ("rejected", errors, None) if errors else ("valid", None, rules.py_int64(row["event_id"]))
+
+    assert got == _by_line(rows, side)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_scanned_files_equal_the_csv_module(spark, scale):
+    files = read_feed_files(spark, os.path.join(data_root(), scale))
+    expected = collections.Counter()
+    for file in files.collect():
+        reader = csv.DictReader(io.StringIO(file.body.removeprefix("\ufeff"), newline=""))
+        if set(RAW_FIELDS) <= set(reader.fieldnames or ()):
+            expected.update((file.file_name, n, *(row[name] for name in RAW_FIELDS)) for n, row in enumerate(reader, 1))
+    assert collections.Counter(map(tuple, csv_scan(files).drop("received_at").collect())) == expected
+
+
 def test_outcomes(spark, feed_case):
     base, feed, rows = feed_case
     store = read_store(spark, base)
