@@ -1,11 +1,11 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of slots. Slot k lies at the fractional part of k times the
-golden ratio, and the source whose stretch of the cumulative weights holds
-that point supplies it; so every stretch of the mix, however short, has each
-source near its share. The n-th slot of a source takes the n-th block of its
-documents, which are shuffled by a hash and cut into blocks of equal size; a
-source that runs out starts over.
+The mix is a row of slots, one per word. The documents of a source are
+shuffled by a hash and laid end to end, as often as its target asks for, and
+this row is stretched evenly over the whole mix. So every stretch of the mix
+has each source within about a document of its share, and every source gets
+its target, however small it is beside the others. Sources begin at different
+places, the multiples of the golden ratio, so small ones don't meet.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ WEIGHTS = (5, 2, 1)
 #: Size of the mix as a share of all words, and how often a source may be used at most.
 SHARE = 1.5
 MOST_REPEATS = 2
-#: Most slots of a mix. With more words, a slot's block grows, not their number: the schedule can be broadcast.
-SLOTS = 1 << 18
 #: Documents that are put in order together, on average.
 PART_ROWS = 1 << 13
 GOLDEN = 0.6180339887498949
@@ -51,37 +49,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return leveled.withColumn("target", F.least(room, F.col("_weight") * level)).drop("_weight", "_level")
 
 
-def schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """The source of each slot of a mix and the slot's running number (turn) in that source.
-
-    ``targets`` has key and target, one row per source; sources without a
-    target get no slot. The result has ``slots`` rows.
-    """
-    wanted = targets.where("target > 0")
-    order = Window.orderBy("key")
-    share = F.sum("target").over(order) / F.sum("target").over(Window.partitionBy())
-    upper = F.when(F.lead("key").over(order).isNull(), 2.0).otherwise(share)
-    stretches = wanted.select("key", upper.alias("upper")).withColumn("lower", F.coalesce(F.lag("upper").over(order), F.lit(0.0)))
-    cells = 1 << 10  # stretches and points meet in the cells of a grid
-    last = F.least(F.floor(F.col("upper") * cells), F.lit(cells - 1))
-    stretches = stretches.withColumn("cell", F.explode(F.sequence(F.floor(F.col("lower") * cells), last)))
-    points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), (F.col("id") * F.lit(GOLDEN) % 1).alias("point"))
-    placed = points.withColumn("cell", F.floor(F.col("point") * cells)).join(stretches, "cell")
-    placed = placed.where((F.col("point") >= F.col("lower")) & (F.col("point") < F.col("upper")))
-    return placed.select("key", "slot", (F.row_number().over(Window.partitionBy("key").orderBy("slot")) - 1).alias("turn"))
-
-
 def _key(source: Column) -> Column:
     """A source's name as a key that is never null."""
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
-def mix_sources(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
+def mix_sources(docs: DataFrame) -> DataFrame:
     """How many words the mix takes of each row of ``docs`` (doc_id, text, source), and where it comes first.
 
     Adds size (words; null text: 0), source_size, target (words of the row's
     source in the mix), taken (words taken, repeats counted: at most twice the
-    size) and first_slot (of its first block; null if that isn't taken). Every
+    size) and first_slot (of its first word; null if nothing is taken). Every
     row stays, repeated ones too. The order within a source is by a hash of
     the row's id and text, so reruns agree. Columns of these names are
     replaced; an empty table gives no rows.
@@ -89,14 +67,9 @@ def mix_sources(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     docs = docs.drop("size", "source_size", "target", "taken", "first_slot")
     sized = docs.withColumns({"size": word_count(F.col("text")), "_key": _key(F.col("source")), "_order": F.xxhash64(F.col("doc_id").cast("string"), "text")})
     totals = sized.groupBy(F.col("_key").alias("key")).agg(F.first("source").alias("source"), F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    targets = cut_lineage(source_targets(totals).select("key", "source_size", "target", "rows"))
-    words, rows = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0))).first()
-    block = max(1, -int(-words * SHARE // slots))
-    turns = cut_lineage(schedule(targets, int(words * SHARE) // block))  # at most SLOTS rows
-    blocks = F.ceil(F.col("source_size") / block)
-    sources = targets.join(turns.groupBy("key").agg(F.count("*").alias("_turns")), "key", "left").select(
-        F.col("key").alias("_key"), "source_size", "target", blocks.alias("_blocks"), F.least(F.coalesce("_turns", F.lit(0)), blocks * MOST_REPEATS).alias("_turns")
-    )
+    targets = source_targets(totals).withColumn("_start", F.row_number().over(Window.orderBy("key")) * F.lit(GOLDEN) % 1)
+    targets = cut_lineage(targets.select(F.col("key").alias("_key"), "source_size", "target", "rows", "_start"))
+    slots, rows = targets.agg(F.coalesce(F.sum(F.round("target").cast("long")), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0))).first()
 
     # where each document begins in its source's shuffled order: parts are summed first, so no task sees a whole source
     bits = max(1, (rows // PART_ROWS).bit_length())
@@ -106,15 +79,15 @@ def mix_sources(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     parts = parts.select("_key", "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
     within = Window.partitionBy("_key", "_part").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("_within", F.coalesce(F.sum("size").over(within), F.lit(0))).join(parts, ["_key", "_part"])
-    placed = placed.withColumn("_from", F.col("_before") + F.col("_within")).join(broadcast_if_small(sources), "_key")
+    placed = placed.withColumn("_from", F.col("_before") + F.col("_within")).join(broadcast_if_small(targets.drop("rows")), "_key")
 
-    # all blocks are taken equally often, but for the first ones of a pass that the mix doesn't finish
-    full = F.floor(F.col("_turns") / F.greatest("_blocks", F.lit(1)))
-    rest = (F.col("_turns") - full * F.col("_blocks")) * block
+    # all documents are taken equally often, but for the first ones of a pass that the mix doesn't finish
+    wanted = F.round("target").cast("long")
+    full = F.floor(wanted / F.greatest("source_size", F.lit(1)))
+    rest = wanted - full * F.col("source_size")
     taken = full * F.col("size") + F.greatest(F.least(F.col("size"), rest - F.col("_from")), F.lit(0))
-    first = turns.select(F.col("key").alias("_key"), F.col("turn").cast("long").alias("_block"), F.col("slot").alias("first_slot"))
-    placed = placed.withColumns({"taken": taken.cast("long"), "_block": F.floor(F.col("_from") / block)})
-    mixed = placed.join(F.broadcast(first), ["_key", "_block"], "left")
+    place = (F.col("_start") + F.col("_from") / F.greatest("target", F.lit(1.0))) % 1
+    mixed = placed.withColumn("taken", taken.cast("long")).withColumn("first_slot", F.when(F.col("taken") > 0, F.floor(place * slots)))
     return mixed.select(*docs.columns, "size", "source_size", "target", "taken", "first_slot")
 
 

@@ -236,6 +236,16 @@ def test_source_mix(docs, texts):
     assert sorted(map(str, mixing.mix_sources(docs.repartition(5)).collect())) == sorted(map(str, rows))
 
 
+def test_small_sources_reach_their_targets(spark):
+    """Sources of three words beside one of eight million get all that they are due."""
+    large = spark.range(80).selectExpr("id as doc_id", "repeat('w ', 100000) as text", "'large' as source")
+    small = spark.range(100, 160).selectExpr("id as doc_id", "'a few words' as text", "concat('small', id) as source")
+    mixed = mixing.mix_sources(large.union(small)).where("source != 'large'").collect()
+    assert len(mixed) == 60 and all(row.taken == row.target == 6 for row in mixed)
+    places = sorted(row.first_slot for row in mixed)
+    assert max(b - a for a, b in itertools.pairwise(places)) < places[-1] / 15  # spread over the whole mix
+
+
 def test_boilerplate(spark):
     rows = [(i, "big.example", f"Home page\nwords of page {i} that are its own and go on\n\nAll rights reserved ") for i in range(20)]
     rows += [(90, "small.example", "Home page\nalone"), (91, None, None), (92, None, "")]
