@@ -16,6 +16,10 @@ a span of text.
    prefix of 200 bytes. No suffix is compared with one of another shard.
 4. Blocks with two or more suffixes, copies counted, are repeated windows;
    their bytes are removed wherever their span occurs.
+
+An anchor can stand in millions of different spans, such as a common line with
+other text around it. They would not fit in one task, so the windows of such a
+crowded anchor are not merged but grouped by a hash of all their bytes.
 """
 
 from __future__ import annotations
@@ -28,8 +32,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from ..session import cut_lineage
-from .texts import mix, read_documents, repeated, slices, text_bytes
+from .texts import SLICE_BYTES, mix, read_documents, repeated, slices, text_bytes
 
 LENGTH = 200
 ANCHOR = 64
@@ -37,6 +42,8 @@ BLOCK = 40
 #: Bytes of spans in a shard, and in the shards that are merged together; an anchor's spans always are.
 SHARD_BYTES = 1 << 16
 MERGE_BYTES = 1 << 18
+#: Most different spans of an anchor that are merged in one task; they take about a megabyte.
+MOST_SPANS = 1 << 12
 
 _PLACE_BITS = np.uint64(28)
 _PLACE = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
@@ -132,6 +139,22 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([spans.field("anchor"), spans.field("span"), spans.field("copies"), pieces], ["anchor", "span", "copies", "bytes"])
 
 
+def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per window of the spans that each text was chosen for: its hash and its place in the span."""
+    for batch in slices(batches, "text", SLICE_BYTES >> 3):
+        data, at = text_bytes(batch.column("text"))
+        wanted = batch.column("spans")
+        row = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(wanted.offsets)))
+        spans = wanted.flatten()
+        start, end = (np.asarray(spans.field(name)) + at[row] for name in ("start", "end"))
+        counts = end - start - LENGTH + 1
+        own = np.repeat(np.arange(len(spans)), counts)
+        place = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+        hashes = Rolling(data).all(LENGTH)[start[own] + place].view(np.int64)
+        arrays = [spans.field(name).take(pa.array(own)) for name in ("anchor", "span", "copies")]
+        yield pa.RecordBatch.from_arrays([*arrays, pa.array(place.astype(np.int32)), pa.array(hashes)], ["anchor", "span", "copies", "place", "window"])
+
+
 def stable_sort(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted symbols and their stable order; their low 28 bits are 0 and hold the place meanwhile."""
     both = np.sort(symbols | np.arange(len(symbols), dtype=np.uint64))
@@ -266,6 +289,22 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _chosen(spans: DataFrame) -> DataFrame:
+    """The spans to look at in each text."""
+    return spans.groupBy("key").agg(F.collect_list(F.struct("anchor", "span", F.col("all").alias("copies"), "start", "end")).alias("spans"))
+
+
+def _judge_crowded(texts: DataFrame) -> DataFrame:
+    """Ranges of repeated windows in the spans of crowded anchors, from texts with the spans to look at.
+
+    A span's windows all hold its anchor, so the repeated ones overlap and make one range.
+    """
+    windows = cut_lineage(texts.mapInArrow(_list_windows, "anchor long, span long, copies int, place int, window long"))
+    again = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("all")).where("all > 1").select("anchor", "window")
+    places = windows.join(again, ["anchor", "window"]).groupBy("anchor", "span").agg(F.min("place").alias("from"), (F.max("place") + LENGTH).alias("to"))
+    return places.select("anchor", "span", F.array(F.struct("from", "to")).alias("ranges"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove each byte of ``docs`` (doc_id, text) in a 200-byte string that also starts elsewhere, in any document.
 
@@ -282,11 +321,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     counted = shared.withColumn("all", F.least(F.sum("copies").over(by_span), F.lit(2)).cast("int"))
     shared = cut_lineage(counted.withColumn("turn", F.row_number().over(by_span.orderBy("key", "start"))).drop("total"))
 
-    chosen = shared.where("turn = 1 and copies > 0").groupBy("key").agg(F.collect_list(F.struct("anchor", "span", F.col("all").alias("copies"), "start", "end")).alias("spans"))
+    firsts = shared.where("turn = 1 and copies > 0")
+    crowded = cut_lineage(firsts.groupBy("anchor").agg(F.count("*").alias("spans")).where(F.col("spans") > MOST_SPANS).select("anchor"))
+    some_crowded = not crowded.isEmpty()
+    if some_crowded:
+        crowded = broadcast_if_small(crowded)
+    chosen = _chosen(firsts.join(crowded, "anchor", "left_anti") if some_crowded else firsts)
     texts = docs.drop("doc_id").join(chosen, "key").select("text", "spans")
     fetched = texts.mapInArrow(_fetch, "anchor long, span long, copies int, bytes binary")
     judged = fetched.repartition("anchor").sortWithinPartitions("anchor")
     judged = cut_lineage(judged.mapInArrow(_judge, "anchor long, span long, ranges array<struct<from:int,to:int>>").where(F.size("ranges") > 0))
+    if some_crowded:
+        texts = docs.drop("doc_id").join(_chosen(firsts.join(crowded, "anchor", "left_semi")), "key").select("text", "spans")
+        judged = judged.union(_judge_crowded(texts))
 
     found = shared.where("copies > 0").join(judged, ["anchor", "span"]).select("key", "start", F.explode("ranges").alias("range"))
     found = found.select("key", (F.col("start") + F.col("range.from")).alias("from"), (F.col("start") + F.col("range.to")).alias("to"))

@@ -65,6 +65,28 @@ def test_repeated_passages(docs, texts):
         assert (row.kept, row.n_removed, row.n_spans, row.kept_sha256) == (kept, sum(covered), spans, hashlib.sha256(kept).hexdigest()), row.doc_id
 
 
+def test_common_line_in_different_texts(spark, monkeypatch):
+    """The spans around a line that many texts share don't meet in one task, and passages around it are still found."""
+    draw = random.Random(8)
+    text = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    line, passage = text(150), text(90)
+    rows = [(i, text(300) + line + (passage if i % 10 == 0 else "") + text(300)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    merged = {row.doc_id: row.kept for row in repeats.remove_repeats(docs).collect()}
+    judge = repeats._judge
+
+    def watched(batches):
+        batches = list(batches)
+        spans = collections.Counter(anchor for batch in batches for anchor in batch.column("anchor").to_pylist())
+        assert max(spans.values(), default=0) <= 20
+        return judge(iter(batches))
+
+    monkeypatch.setattr(repeats, "MOST_SPANS", 20, raising=False)
+    monkeypatch.setattr(repeats, "_judge", watched)
+    assert {row.doc_id: row.kept for row in repeats.remove_repeats(docs).collect()} == merged
+    assert all((len(merged[i]) < 620) == (i % 10 == 0) for i in merged)
+
+
 def test_packing_round_trip(docs, texts):
     rows = packing.pack_documents(docs, keep_ids=True).collect()
     encoding = packing.load_encoding(packing.read_ranks(packing.tokenizer_folder()))
