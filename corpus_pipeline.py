@@ -17,6 +17,8 @@ from stormlake.llm.similarity import keep_one_of_each_class
 from stormlake.llm.texts import read_documents
 from stormlake.session import run_dir
 
+#: Share of a source's documents that a line must be on to be taken out. Sources are wider than web sites, so it is low.
+LINE_RATIO = 0.02
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -32,8 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that many documents of the same source share."""
-    return _documents(drop_boilerplate(docs, "source"))
+    """Take out lines that many documents of the same source, or of all sources, share."""
+    return _documents(drop_boilerplate(docs, "source", ratio=LINE_RATIO, across=True))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

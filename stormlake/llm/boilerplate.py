@@ -41,13 +41,15 @@ def host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def drop_boilerplate(pages: DataFrame, site: str, text: str = "text") -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: float = LEAST_RATIO, across: bool = False) -> DataFrame:
     """Remove boilerplate lines from column ``text``, by the sites in column ``site``; adds n_lines and n_dropped.
 
     Lines are compared without outer spaces; blank ones stay. Pages of a site
     with the same text count once. A line goes if it is on LEAST_PAGES pages
-    and LEAST_RATIO of all pages of its site, unless its page would lose over
-    MOST_LOST of its characters. No row is dropped. A null site is a site of
+    and a share of ``ratio`` of all pages of its site, unless its page would
+    lose over MOST_LOST of its characters. With ``across``, a line that has
+    this share of the pages of all sites together goes from each site that has
+    it on LEAST_PAGES pages, so that sites don't differ by chance. No row is dropped. A null site is a site of
     its own; a null text stays null, with no lines.
     """
     pages = pages.drop("n_lines", "n_dropped").withColumn("_site", F.coalesce(F.concat(F.lit("="), F.col(site).cast("string")), F.lit("")))
@@ -59,7 +61,13 @@ def drop_boilerplate(pages: DataFrame, site: str, text: str = "text") -> DataFra
     distinct = cut_lineage(distinct)
     totals = distinct.groupBy("_site").agg(F.count("*").alias("_pages"))
     counts = distinct.select("_site", F.explode("_codes").alias("_line")).groupBy("_site", "_line").agg(F.count("*").alias("_on")).where(F.col("_on") >= LEAST_PAGES)
-    frequent = counts.join(totals, "_site").where(F.col("_on") >= LEAST_RATIO * F.col("_pages"))
+    often = F.col("_on") >= ratio * F.col("_pages")
+    if across:
+        counts = cut_lineage(counts)
+        common = counts.groupBy("_line").agg(F.sum("_on").alias("_all")).where(F.col("_all") >= ratio * distinct.count())
+        counts = counts.join(broadcast_if_small(common), "_line", "left")
+        often |= F.col("_all").isNotNull()
+    frequent = counts.join(totals, "_site").where(often)
     frequent = cut_lineage(frequent.groupBy("_site").agg(F.collect_list("_line").alias("_frequent")))
 
     found = pages.join(broadcast_if_small(frequent, 100_000), "_site", "left").withColumn("_lines", lines)

@@ -16,6 +16,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stormlake.llm import boilerplate, fingerprints, language, mixing, packing, privacy, quality, repeats, similarity, token_counts
 from stormlake.llm.texts import read_documents
 
@@ -279,6 +280,19 @@ def test_boilerplate(spark):
     assert tuple(page.select(boilerplate.page_text(F.col("html")), boilerplate.host(F.col("url"))).first()) == ("Menu\nOne two & three\nfour", "www.example.com")
 
 
+def test_lines_on_few_documents_of_a_source(spark):
+    """Lines on 2 to 10 % of a source go, from other sources too if all share them; rarer lines stay."""
+    shares = {"a": {"on 9 %": 27, "on 3 %": 9, "on 1 %": 5}, "b": {"on 9 %": 5}}
+    rows = []
+    for source, lines in shares.items():
+        for i in range(300):
+            own = [f"first words of document {i} in {source}", *(line for line, n in lines.items() if i < n), f"last words of document {i} in {source}"]
+            rows.append((len(rows), "\n".join(own), "en", source, 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {row.doc_id: row.text for row in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {i: text.replace("\non 9 %", "").replace("\non 3 %", "") for i, text, *_ in rows}
+
+
 def test_language_of_held_out_documents(spark, tables):
     found = language.run_identify_language(spark, tables).where("held_out").join(read_documents(spark, tables).select("doc_id", "lang"), "doc_id")
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
