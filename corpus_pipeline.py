@@ -47,11 +47,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Repeat or leave out documents so that sources reach their target weights.
 
     A document of which the mix takes a part only stays if that is half or more.
+    The result is sorted by the mix's slots, so the weights hold in every
+    stretch of it, and in what is packed from any of its files.
     """
     mixed = mix_sources(docs)
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    repeated = mixed.withColumn("_time", F.explode(F.array_repeat(F.lit(0), times)))
-    return _documents(repeated)
+    repeated = mixed.withColumn("_slot", F.explode(F.slice("slots", 1, times)))
+    return _documents(repeated.orderBy("_slot", "doc_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

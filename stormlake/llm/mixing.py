@@ -59,12 +59,13 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
     Adds size (words; null text: 0), source_size, target (words of the row's
     source in the mix), taken (words taken, repeats counted: at most twice the
-    size) and first_slot (of its first word; null if nothing is taken). Every
-    row stays, repeated ones too. The order within a source is by a hash of
+    size), first_slot (of its first word; null if nothing is taken) and slots
+    (the same for each time that it is taken). Every row stays, repeated ones
+    too. The order within a source is by a hash of
     the row's id and text, so reruns agree. Columns of these names are
     replaced; an empty table gives no rows.
     """
-    docs = docs.drop("size", "source_size", "target", "taken", "first_slot")
+    docs = docs.drop("size", "source_size", "target", "taken", "first_slot", "slots")
     sized = docs.withColumns({"size": word_count(F.col("text")), "_key": _key(F.col("source")), "_order": F.xxhash64(F.col("doc_id").cast("string"), "text")})
     totals = sized.groupBy(F.col("_key").alias("key")).agg(F.first("source").alias("source"), F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(totals).withColumn("_start", F.row_number().over(Window.orderBy("key")) * F.lit(GOLDEN) % 1)
@@ -86,9 +87,11 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     full = F.floor(wanted / F.greatest("source_size", F.lit(1)))
     rest = wanted - full * F.col("source_size")
     taken = full * F.col("size") + F.greatest(F.least(F.col("size"), rest - F.col("_from")), F.lit(0))
-    place = (F.col("_start") + F.col("_from") / F.greatest("target", F.lit(1.0))) % 1
-    mixed = placed.withColumn("taken", taken.cast("long")).withColumn("first_slot", F.when(F.col("taken") > 0, F.floor(place * slots)))
-    return mixed.select(*docs.columns, "size", "source_size", "target", "taken", "first_slot")
+    slot = lambda time: F.floor((F.col("_start") + (F.col("_from") + time * F.col("source_size")) / F.greatest("target", F.lit(1.0))) % 1 * slots)
+    times = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
+    mixed = placed.withColumn("taken", taken.cast("long")).withColumn("first_slot", F.when(F.col("taken") > 0, slot(F.lit(0))))
+    mixed = mixed.withColumn("slots", F.when(F.col("taken") > 0, F.transform(times, slot)))
+    return mixed.select(*docs.columns, "size", "source_size", "target", "taken", "first_slot", "slots")
 
 
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:

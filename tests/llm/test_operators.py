@@ -269,6 +269,17 @@ def test_small_sources_reach_their_targets(spark):
     assert max(b - a for a, b in itertools.pairwise(places)) < places[-1] / 15  # spread over the whole mix
 
 
+def test_weights_hold_along_the_mix(spark):
+    rows = [(i, f"text {i} " + "word " * 20, "en", f"s{i % 3}", 0) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mix = [row.source for row in corpus_pipeline.mix_to_weights(spark, docs, "").collect()]
+    whole = collections.Counter(mix)
+    assert len(whole) == 3 and len(mix) == pytest.approx(1350, abs=3)
+    for at in range(0, len(mix) - 50, 50):
+        part = collections.Counter(mix[at : at + 50])
+        assert all(abs(part[source] - 50 * n / len(mix)) <= 3 for source, n in whole.items())
+
+
 def test_boilerplate(spark):
     rows = [(i, "big.example", f"Home page\nwords of page {i} that are its own and go on\n\nAll rights reserved ") for i in range(20)]
     rows += [(90, "small.example", "Home page\nalone"), (91, None, None), (92, None, "")]
