@@ -13,8 +13,6 @@ memory holds a bounded number of tokens besides the longest document.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -25,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .byte_pairs import Encoder, read_ranks, tokenizer_folder
 from .texts import read_documents, slices
 
 TIERS = (256, 512, 1024, 2048)
@@ -33,25 +32,6 @@ END_ID = 1
 POOL_TOKENS = 1 << 21
 #: Tokens of one training step's group of windows.
 STEP_TOKENS = 1 << 15
-#: How this vocabulary's byte-level tokenizer splits text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def tokenizer_folder() -> str:
-    """The folder of public vocabulary files, named by the environment variable TOKENIZER_DIR."""
-    return os.environ["TOKENIZER_DIR"]
-
-
-def read_ranks(folder: str) -> dict[bytes, int]:
-    """Token bytes and ids of the ``byte_bpe_50k`` vocabulary."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
-def load_encoding(ranks: dict[bytes, int]):
-    import tiktoken
-
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 class Pool:
@@ -115,7 +95,8 @@ def pack_documents(docs: DataFrame, folder: str | None = None, keep_ids: bool =
     """Tokenise and pack ``docs`` (doc_id, text), giving one row per piece of a document.
 
     Each document is its text's token ids and an end id; a null or empty text
-    is the end id alone. Columns: doc_id, start (tokens of the document
+    is the end id alone. Texts of any length are encoded whole, and strings
+    such as ``<|endoftext|>`` in them are ordinary text. Columns: doc_id, start (tokens of the document
     before the piece), length, ids_crc32 (of the little-endian 32-bit ids),
     doc_tokens, sequence_id, offset (place in the sequence), context_size (the
     window's tier) and step (its group of equal token count, unique with the
@@ -130,7 +111,7 @@ def pack_documents(docs: DataFrame, folder: str | None = None, keep_ids: bool =
     schema = f"doc_id {id_type}, " + ", ".join(f"{name} long" for name in names[1:]) + ", ids array<int>" * keep_ids
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks.value)
+        encoder = Encoder(ranks.value)
         base = TaskContext.get().partitionId() << 40
         pool, full, held, sequence, tokens = Pool(), [], 0, 0, 0
         arrow_id = None
@@ -154,7 +135,7 @@ def pack_documents(docs: DataFrame, folder: str | None = None, keep_ids: bool =
         for batch in slices(batches, "text"):
             arrow_id = batch.schema.field("doc_id").type
             for document, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
+                ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
                 whole = len(ids) // TIERS[-1] * TIERS[-1]
                 for start in range(0, whole, TIERS[-1]):
                     full.append((TIERS[-1], [(TIERS[-1], 0, document, start, ids[start : start + TIERS[-1]], len(ids))]))

@@ -26,6 +26,8 @@ _random = np.random.default_rng(20240611)
 _BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACES = 1 << 12
 _PLACE_CODES = _random.integers(1, 1 << 63, _PLACES, dtype=np.uint64) | np.uint64(1)
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -108,19 +110,36 @@ def _spans(data: np.ndarray, at: np.ndarray, starts: np.ndarray, ends: np.ndarra
     return Spans(starts, ends, span_hashes(data, starts, ends), text, first)
 
 
-def words(data: np.ndarray, at: np.ndarray) -> Spans:
-    """All words of the texts that lie end to end in ``data``."""
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_IS_SPACE[data]
+def _runs(held: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of marked bytes, which end with their text; also gives the marks."""
+    inside = np.append(held, False)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    cuts = at[(at > 0) & (at < len(data))]
+    cuts = at[(at > 0) & (at < len(held))]
     begins[cuts] = inside[cuts]
-    starts = np.flatnonzero(begins)
-    stops = np.zeros(len(data) + 1, bool)
+    stops = np.zeros(len(inside), bool)
     stops[1:] = inside[:-1] & ~inside[1:]
     stops[cuts] |= inside[cuts - 1]
-    return _spans(data, at, starts, np.flatnonzero(stops))
+    return np.flatnonzero(begins), np.flatnonzero(stops), held
+
+
+def words(data: np.ndarray, at: np.ndarray) -> Spans:
+    """All words of the texts that lie end to end in ``data``."""
+    starts, ends, _ = _runs(~_IS_SPACE[data], at)
+    return _spans(data, at, starts, ends)
+
+
+def split_terms(texts: pa.Array, inside: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Runs of the bytes that ``inside`` marks, A-Z in lower case, and each one's text and first byte.
+
+    ``inside`` has an entry per byte value. First bytes count from the start of
+    all texts, which lie end to end.
+    """
+    data, at = text_bytes(texts)
+    starts, ends, held = _runs(inside[data], at)
+    offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[held]]))
+    return terms, np.searchsorted(at, starts, "right") - 1, starts
 
 
 def lines_with_words(data: np.ndarray, at: np.ndarray) -> Spans:

@@ -9,20 +9,20 @@ it could move, and updates the sums above them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from .packing import load_encoding, read_ranks, tokenizer_folder
+from .byte_pairs import Encoder, read_ranks, tokenizer_folder
 from .texts import slices
 
 LEAF = 400
-#: A single space between characters that are neither white space nor control characters.
-BORDER = re.compile(r"(?<=[^\s\x00-\x1f\x7f-\xa0]) (?=[^\s\x00-\x1f\x7f-\xa0])")
+#: The end of a word, or of anything else before white space: the tokenizer never joins what is on both sides.
+BORDER = regex.compile(r"(?<=\p{L})(?!\p{L})|(?<=\S)(?=\s)")
 
 
 def cut_leaves(text: str) -> list[str]:
@@ -91,11 +91,11 @@ def count_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     schema = StructType([*docs.schema, StructField("n_tokens", LongType()), StructField("leaf_chars", ints), StructField("leaf_tokens", ints)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks.value)
+        encoder = Encoder(ranks.value)
         for batch in slices(batches, "text"):
             leaves = [cut_leaves(text.as_py() or "") for text in batch.column("text")]
             characters = [list(map(len, own)) for own in leaves]
-            tokens = [[len(encoding.encode_to_numpy(leaf)) for leaf in own] for own in leaves]
+            tokens = [[len(encoder.encode(leaf)) for leaf in own] for own in leaves]
             ints = pa.list_(pa.int32())
             arrays = [*batch.columns, pa.array(map(sum, tokens), pa.int64()), pa.array(characters, ints), pa.array(tokens, ints)]
             yield pa.RecordBatch.from_arrays(arrays, schema.names)
@@ -117,8 +117,8 @@ def recount_edited(counted: DataFrame, folder: str | None = None) -> DataFrame:
     schema = counted.select(*kept).schema.add("text", "string").add("n_tokens", "long").add("encoded_chars", "long")
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks.value)
-        count = lambda part: len(encoding.encode_to_numpy(part))
+        encoder = Encoder(ranks.value)
+        count = lambda part: len(encoder.encode(part))
         for batch in slices(batches, "text"):
             rows = []
             for text, edits, characters, tokens in zip(*(batch.column(name) for name in ("text", "edits", "leaf_chars", "leaf_tokens")), strict=True):

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stormlake.llm import boilerplate, fingerprints, language, mixing, packing, privacy, quality, repeats, similarity, token_counts
+from stormlake.llm import boilerplate, byte_pairs, fingerprints, language, mixing, packing, privacy, quality, repeats, similarity, token_counts
 from stormlake.llm.texts import read_documents
 
 from ..helpers import data_root
@@ -90,7 +90,7 @@ def test_common_line_in_different_texts(spark, monkeypatch):
 
 def test_packing_round_trip(docs, texts):
     rows = packing.pack_documents(docs, keep_ids=True).collect()
-    encoding = packing.load_encoding(packing.read_ranks(packing.tokenizer_folder()))
+    encoding = byte_pairs.Encoder(byte_pairs.read_ranks(byte_pairs.tokenizer_folder())).encoding
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for row in rows:
         pieces[row.doc_id].append(row)
@@ -152,7 +152,7 @@ def test_missing_and_repeated_ids_of_near_duplicates(spark, texts):
 
 
 def test_token_counts_follow_edits(docs, texts):
-    draw, encoding = random.Random(3), packing.load_encoding(packing.read_ranks(packing.tokenizer_folder()))
+    draw, encoding = random.Random(3), byte_pairs.Encoder(byte_pairs.read_ranks(byte_pairs.tokenizer_folder())).encoding
     for text in texts.values():
         leaves = token_counts.cut_leaves(text)
         count = lambda part: len(encoding.encode_ordinary(part))
