@@ -22,7 +22,7 @@ from .texts import slices
 
 LEAF = 400
 #: The end of a word, or of anything else before white space: the tokenizer never joins what is on both sides.
-BORDER = regex.compile(r"(?<=\p{L})(?!\p{L})|(?<=\S)(?=\s)")
+BORDER = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\S)(?=\s)")
 
 
 def cut_leaves(text: str) -> list[str]:
