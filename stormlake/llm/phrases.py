@@ -7,10 +7,10 @@ count is an entry of its prefix's stripe, the empty prefix's stripe counts
 single words, and the greatest entry of a stripe tells whether the prefix
 nearly always goes on in the same way.
 
-No phrase is more frequent than a word pair in it. So pairs are counted first,
-and longer phrases only where all their pairs are frequent. Tasks know frequent
-pairs from a bitmap of fixed size; it can let rare pairs pass, which costs
-time but changes no count.
+No phrase is more frequent than the two phrases in it that are a word shorter.
+So phrases are counted by length, and longer ones only where both shorter ones
+are frequent. Tasks know frequent phrases from a bitmap of fixed size; it can
+let rare phrases pass, which costs time but changes no count.
 """
 
 from __future__ import annotations
@@ -32,10 +32,12 @@ LEAST_COUNT = 100
 #: Percent of a phrase's occurrences that lie in one longer phrase, from which the phrase is dropped.
 INSIDE_PERCENT = 100
 PER_LANGUAGE = 2000
-#: Bits of the map of frequent pairs: 8 MB.
-PAIR_BITS = 1 << 26
+#: Bits of the map of frequent phrases of one length: 8 MB.
+MAP_BITS = 1 << 26
 #: Bytes of text whose stripes a task builds at a time.
 STRIPE_BYTES = 1 << 22
+#: Entries of stripes that a task gathers before it merges them.
+HELD_ENTRIES = 1 << 20
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -99,29 +101,51 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield words.stripes(phrases, phrase[before], before + 1)[0]
 
 
-def _count_longer(frequent: np.ndarray):
-    """Stripes of prefixes of two words and more, where all pairs are in the bitmap ``frequent``."""
+def _joined(stripes: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Merge the stripes of several slices, element by element."""
+    parts = []
+    for batch in stripes:
+        lists = batch.column("stripe")
+        owner = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(lists.offsets))))
+        parts.append(pa.table([batch.column("lang").take(owner), batch.column("prefix").take(owner), lists.keys, lists.items], ["lang", "prefix", "word", "n"]))
+    table = pa.concat_tables(parts).group_by(["lang", "prefix", "word"]).aggregate([("n", "sum")])
+    table = table.sort_by([("lang", "ascending"), ("prefix", "ascending")]).combine_chunks()
+    lang, prefix, word, n = (table.column(name).combine_chunks() for name in ("lang", "prefix", "word", "n_sum"))
+    differs = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(prefix[1:], prefix[:-1]))
+    new = np.flatnonzero(np.concatenate(([len(n) > 0], np.asarray(differs)))) if len(n) else np.zeros(0, np.int64)
+    stripes = pa.MapArray.from_arrays(np.append(new, len(n)).astype(np.int32), word, n)
+    return pa.RecordBatch.from_arrays([lang.take(pa.array(new)), prefix.take(pa.array(new)), stripes], ["lang", "prefix", "stripe"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", STRIPE_BYTES):
-            words = Words(batch)
-            places = np.flatnonzero(words.goes_on)
-            terms, langs = _spark_hashes(words.terms), _spark_hashes(words.langs)
-            bit = (terms[words.word[places]] ^ (terms[words.word[places + 1]] << np.uint64(1)) ^ (langs[words.lang[places]] << np.uint64(2))) % np.uint64(len(frequent) * 64)
-            paired = np.zeros(len(words.word) + MOST_WORDS, bool)
-            paired[places] = (frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-            at = np.flatnonzero(paired[:-1] & paired[1:])  # first words of phrases of three
-            prefixes, prefix = words.terms, words.word[at]
-            for length in range(2, MOST_WORDS + 1):
-                if not len(at):
-                    break
-                stripes, prefixes, prefix = words.stripes(prefixes, prefix, at + length - 1)
-                if length > 2:  # pairs are counted already
-                    yield stripes
-                more = paired[at + length - 1]
-                at, prefix = at[more], prefix[more]
 
-    return count
+def _count_longer(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stripes of prefixes of ``length`` - 1 words, where these and the last ``length`` - 1 words are in the bitmap ``frequent``.
+
+    They are few, so a task merges those of many slices before it sends them.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in slices(batches, "text", STRIPE_BYTES):
+        words = Words(batch)
+        places = np.arange(max(0, len(words.word) - length + 2))
+        for more in range(length - 2):
+            places = places[words.goes_on[places + more]]
+        terms, langs = _spark_hashes(words.terms), _spark_hashes(words.langs)
+        code = langs[words.lang[places]] << np.uint64(MOST_WORDS)
+        for at in range(length - 1):
+            code ^= terms[words.word[places + at]] << np.uint64(at)
+        bit = code % np.uint64(len(frequent) * 64)
+        known = np.zeros(len(words.word) + 1, bool)
+        known[places] = (frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+        places = np.flatnonzero(known[:-1] & known[1:])
+        places = places[words.goes_on[places]]
+        prefixes, prefix = words.terms, words.word[places]
+        for at in range(1, length):
+            stripes, prefixes, prefix = words.stripes(prefixes, prefix, places + at)
+        held.append(stripes)
+        if sum(len(own.column("stripe").keys) for own in held) >= HELD_ENTRIES:
+            yield _joined(held)
+            held = []
+    if held:
+        yield _joined(held)
 
 
 def _merged(stripes: DataFrame) -> DataFrame:
@@ -130,35 +154,39 @@ def _merged(stripes: DataFrame) -> DataFrame:
     return entries.groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
 
 
-def _pair_map(pairs: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap with the bits of all frequent pairs set. Its size doesn't depend on the number of pairs."""
-    mixed = F.xxhash64("prefix").bitwiseXOR(F.shiftleft(F.xxhash64("word"), 1)).bitwiseXOR(F.shiftleft(F.xxhash64("lang"), 2))
-    bit = mixed.bitwiseAND(F.lit(bits - 1))
-    marked = pairs.select(F.shiftright(bit, 6).alias("slot"), bit.bitwiseAND(F.lit(63)).cast("int").alias("place"))
-    slots = marked.groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"))
+def _phrase_map(phrases: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap with a bit set for each phrase. Its size doesn't depend on their number."""
+    words = F.transform(F.split(F.concat_ws(" ", "prefix", "word"), " "), lambda word, at: F.call_function("shiftleft", F.xxhash64(word), at))
+    code = F.aggregate(words, F.shiftleft(F.xxhash64("lang"), MOST_WORDS), lambda code, word: code.bitwiseXOR(word))
+    marked = phrases.select(code.bitwiseAND(F.lit(bits - 1)).alias("bit"))
+    marked = marked.select(F.shiftright("bit", 6).alias("slot"), F.expr("shiftleft(1L, cast(bit & 63 as int))").alias("mask"))
+    slots = marked.groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
     found = np.zeros(bits // 64, np.uint64)
-    rows = slots.toArrow()
-    found[np.asarray(rows.column("slot"))] = np.asarray(rows.column("mask")).view(np.uint64)
+    found[np.asarray(slots.column("slot"))] = np.asarray(slots.column("mask")).view(np.uint64)
     return found
 
 
-def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, pair_bits: int = PAIR_BITS) -> DataFrame:
+def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, map_bits: int = MAP_BITS) -> DataFrame:
     """Exact counts of all words and phrases of up to five words with ``least`` occurrences or more.
 
     Gives lang, prefix (all words but the last, joined by spaces), word and n.
     The row with an empty prefix and word counts all words of the language.
     ``docs`` has text and lang. A-Z are lower-cased; a null lang counts as
-    ``und``, a null text as empty. ``pair_bits`` is a power of two.
+    ``und``, a null text as empty. ``map_bits`` is a power of two.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     enough = (F.col("n") >= least) | ((F.col("prefix") == "") & (F.col("word") == _ALL))
-    short = cut_lineage(_merged(docs.mapInArrow(_count_pairs, _STRIPES)).where(enough))
-    frequent = docs.sparkSession.sparkContext.broadcast(_pair_map(short.where("prefix != ''"), pair_bits))
-    longer = docs.mapInArrow(lambda batches: _count_longer(frequent.value)(batches), _STRIPES)
-    return cut_lineage(short.union(_merged(longer).where(enough)))
+    found = cut_lineage(_merged(docs.mapInArrow(_count_pairs, _STRIPES)).where(enough))
+    phrases = found.where("prefix != ''")
+    for length in range(3, MOST_WORDS + 1):
+        frequent = docs.sparkSession.sparkContext.broadcast(_phrase_map(phrases, map_bits))
+        longer = docs.mapInArrow(lambda batches, length=length, frequent=frequent: _count_longer(batches, length, frequent.value), _STRIPES)
+        phrases = cut_lineage(_merged(longer).where(F.col("n") >= least))
+        found = found.union(phrases)
+    return found
 
 
-def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, inside_percent: int = INSIDE_PERCENT, pair_bits: int = PAIR_BITS) -> DataFrame:
+def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, inside_percent: int = INSIDE_PERCENT, map_bits: int = MAP_BITS) -> DataFrame:
     """Score phrases of two to five words by how much more often their parts occur together than apart.
 
     A phrase of count a, cut into parts of counts l and r, among n words,
@@ -167,7 +195,7 @@ def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, inside_percent: int
     ``inside_percent`` of their occurrences. Gives lang, phrase, a, l, r, n and
     score. An empty table gives no rows.
     """
-    counts = count_phrases(docs, least, pair_bits)
+    counts = count_phrases(docs, least, map_bits)
     all_words = (F.col("prefix") == "") & (F.col("word") == _ALL)
     totals = counts.where(all_words).select("lang", F.col("n").alias("total"))
     counted = counts.where(~all_words).withColumn("phrase", F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word")))

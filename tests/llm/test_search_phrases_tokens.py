@@ -138,8 +138,8 @@ def _brute_phrases(documents, least, most):
     return ranked
 
 
-@pytest.mark.parametrize("pair_bits", [64, 1 << 16])
-def test_phrases_equal_counting_everything(spark, monkeypatch, pair_bits):
+@pytest.mark.parametrize("map_bits", [64, 1 << 16])
+def test_phrases_equal_counting_everything(spark, monkeypatch, map_bits):
     draw = random.Random(4)
     vocabulary = ["New", "york", "of", "the", "city", "hall", "é\x01", "a'b", "日本"]
     common = ["the city hall of york", "The City Hall", "new york new york new york"]
@@ -147,7 +147,7 @@ def test_phrases_equal_counting_everything(spark, monkeypatch, pair_bits):
     documents = [(draw.choice(["en", "fr", None]), text()) for _ in range(300)] + [("en", None), ("xx", ""), ("fr", "the the the the the the the")]
     monkeypatch.setattr(phrases, "STRIPE_BYTES", 2000)
     docs = spark.createDataFrame([(*row, 1) for row in documents], "lang string, text string, n int").repartition(4)
-    found = phrases.rank_phrases(phrases.mine_phrases(docs, 12, pair_bits=pair_bits), 40)
+    found = phrases.rank_phrases(phrases.mine_phrases(docs, 12, map_bits=map_bits), 40)
     assert sorted(map(tuple, found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect())) == sorted(_brute_phrases(documents, 12, 40))
 
 
