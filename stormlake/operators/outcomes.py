@@ -13,13 +13,17 @@ Plan shape, chosen so that no key can pile up in one task:
 * the kept line per id is a ``min(struct(...))`` aggregate, again partial
   before the shuffle, so one id holding a third of all lines costs one
   partial row per map task;
-* only the kept line of each id (one row per id) is checked against the
-  stored ids, and the flag is joined back on the full line key
+* stored ids are never shuffled: the batch's ids (one row per id) go to the
+  tasks that scan the stored ones, which read only the id ranges of the batch;
+* the flag of the kept line of each id is joined back on the full line key
   (id, arrival, file, line), which is unique, so the join cannot skew.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +31,11 @@ from ..functions.intensity import intensity_class, micro
 from ..functions.timeparse import bound_literal, utc_year
 from ..schema import RAW_FIELDS
 from ..session import cut_lineage
+from .joins import broadcast_if_small
 from .validate import DEFAULT_BOX, Box, conformed_columns, validate
 
+#: Id ranges of a batch that its lookup asks for.
+MOST_RANGES = 32
 LINE_KEY = ["event_id", "received_at", "source_file", "line_no"]
 TYPED = ["event_id", "latitude", "longitude", "timestamp", "radiance", "flash_type", "quality_flag"]
 
@@ -65,9 +72,27 @@ def distinct_lines(feed: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
     return collapse_copies(validated_lines(feed, box))
 
 
-def stored_ids(store: DataFrame) -> DataFrame:
-    """Distinct ids of the stored table (repeats collapse before the shuffle)."""
-    return store.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+def id_ranges(ids: DataFrame) -> list[tuple[int, int]]:
+    """Up to ``MOST_RANGES`` ranges that hold all of ``ids`` (event_id), from equal shares of their span."""
+    low, high = ids.agg(F.min("event_id"), F.max("event_id")).first()
+    if low is None:
+        return []
+    width = F.lit((high - low) // MOST_RANGES + 1).cast("decimal(20,0)")
+    share = ((F.col("event_id").cast("decimal(20,0)") - F.lit(low)) / width).cast("int")
+    found = ids.groupBy(share.alias("share")).agg(F.min("event_id").alias("low"), F.max("event_id").alias("high"))
+    return sorted((row.low, row.high) for row in found.collect())
+
+
+def known_ids(ids: DataFrame, store: DataFrame) -> DataFrame:
+    """Those of ``ids`` (event_id, materialised, one row per id) that ``store`` holds, each once.
+
+    ``store`` is the strike table or its id table. Its scan is bounded by the
+    ranges of ``ids``, so files clustered by id are passed over.
+    """
+    ids = ids.select("event_id")
+    bounds = [F.col("event_id").between(low, high) for low, high in id_ranges(ids)]
+    stored = store.select("event_id").where(reduce(or_, bounds, F.lit(False)))
+    return stored.join(broadcast_if_small(ids), "event_id", "left_semi").distinct()
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:
@@ -91,8 +116,8 @@ def line_outcomes(feed: DataFrame, store: DataFrame, box: Box = DEFAULT_BOX) ->
 
 def outcomes_of_lines(lines: DataFrame, store: DataFrame) -> DataFrame:
     """Outcome counts for distinct lines from ``collapse_copies``."""
-    kept = kept_lines(lines)
-    new = kept.join(stored_ids(store), "event_id", "left_anti").withColumn("_new", F.lit(True))
+    kept = cut_lineage(kept_lines(lines))
+    new = kept.join(known_ids(kept, store), "event_id", "left_anti").withColumn("_new", F.lit(True))
     flagged = lines.join(new, LINE_KEY, "left")
     rejected = F.col("errors").isNotNull()
     is_new = F.coalesce(F.col("_new"), F.lit(False))
@@ -183,8 +208,7 @@ def with_ingest_columns(rows: DataFrame) -> DataFrame:
 def existing_ids(feed: DataFrame, store: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
     """Distinct ids of valid feed lines that are already stored."""
     v = validate(feed, box).where(F.col("errors").isNull())
-    ids = v.select(F.col("_id").alias("event_id")).distinct()
-    return ids.join(stored_ids(store), "event_id", "left_semi")
+    return known_ids(cut_lineage(v.select(F.col("_id").alias("event_id")).distinct()), store)
 
 
 def repeated_feed_ids(feed: DataFrame, store: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
@@ -195,7 +219,8 @@ def repeated_feed_ids(feed: DataFrame, store: DataFrame, box: Box = DEFAULT_BOX)
         F.sum("n").cast("bigint").alias("occurrences"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),
     ).where(F.col("occurrences") >= 2)
-    stored = stored_ids(store).withColumn("stored", F.lit(True))
+    per_id = cut_lineage(per_id)
+    stored = known_ids(per_id, store).withColumn("stored", F.lit(True))
     return per_id.join(stored, "event_id", "left").select(
         "event_id", "occurrences", "versions", F.coalesce(F.col("stored"), F.lit(False)).alias("stored")
     )

@@ -110,7 +110,7 @@ def run_feed_ingest(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT)
     """Ingest the landed feed on top of the strike table; return the appended rows."""
     wh = _loaded(spark, base, "feed-ingest")
     result = ingest_feed(
-        read_feed(spark, base), wh.strikes(), wh.append_path(), f"{wh.root}/rejects", loaded_at
+        read_feed(spark, base), wh.ids(), wh.append_path(), f"{wh.root}/rejects", loaded_at
     )
     for row in result.stats.collect():
         log.info("ingest: %s", row.asDict())
@@ -120,9 +120,10 @@ def run_feed_ingest(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT)
 def run_feed_ingest_rerun(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Counters of a second full ingest run after a complete first run."""
     wh = _loaded(spark, base, "feed-rerun")
+    wh.index_ids()
     feed = read_feed(spark, base)
-    ingest_feed(feed, wh.strikes(), wh.append_path(), f"{wh.root}/rejects-1", loaded_at)
-    second = ingest_feed(feed, wh.strikes(), wh.append_path(), f"{wh.root}/rejects-2", loaded_at)
+    ingest_feed(feed, wh.ids(), wh.append_path(), f"{wh.root}/rejects-1", loaded_at)
+    second = ingest_feed(feed, wh.ids(), wh.append_path(), f"{wh.root}/rejects-2", loaded_at)
     return second.stats
 
 
@@ -130,7 +131,7 @@ def run_file_ingest(spark: SparkSession, base: str, loaded_at=DEFAULT_LOADED_AT)
     """Ingest whole received CSV files in arrival order; one report row per file."""
     wh = _loaded(spark, base, "file-ingest")
     report, _ = ingest_files(
-        read_feed_files(spark, base), wh.strikes(), wh.append_path(), f"{wh.root}/rejects", loaded_at
+        read_feed_files(spark, base), wh.ids(), wh.append_path(), f"{wh.root}/rejects", loaded_at
     )
     for row in report.toLocalIterator():
         log.info("file ingest: %s", row.asDict())
@@ -201,7 +202,7 @@ def run_feed_to_dashboard(spark: SparkSession, base: str, loaded_at=DEFAULT_LOAD
     """Ingest, assign states to unassigned strikes, refresh; return the daily table."""
     wh = _loaded(spark, base, "dashboard")
     shapes = read_shapes(spark, base)
-    ingest_feed(read_feed(spark, base), wh.strikes(), wh.append_path(), f"{wh.root}/rejects", loaded_at)
+    ingest_feed(read_feed(spark, base), wh.ids(), wh.append_path(), f"{wh.root}/rejects", loaded_at)
     index = _states_index(spark, base)
     wh.write_strikes(assignment.assign_unassigned_two_pass(wh.strikes().select(*STORE_COLUMNS), index))
     result = wh.refresh_views(shapes)
@@ -216,7 +217,7 @@ def run_incremental_daily_summary(spark: SparkSession, base: str, loaded_at=DEFA
     shapes = read_shapes(spark, base)
     partials = agg.daily_partials(wh.strikes().select(*STORE_COLUMNS), shapes)
     wh.tables.publish({"daily": wh.tables.write("daily", daily_storage(partials), partition_by="strike_month")})
-    result = ingest_feed(read_feed(spark, base), wh.strikes(), wh.append_path(), f"{wh.root}/rejects", loaded_at)
+    result = ingest_feed(read_feed(spark, base), wh.ids(), wh.append_path(), f"{wh.root}/rejects", loaded_at)
     return wh.merge_daily(result.appended.select(*STORE_COLUMNS), shapes)
 
 

@@ -112,7 +112,7 @@ def run_refresh_lag_report(spark: SparkSession, base: str, loaded_at=DEFAULT_LOA
     """What the published tables lack after an ingest that no refresh followed."""
     warehouse = _on_top_of(spark, base, "strike_ledger", "refresh-lag")
     warehouse.refresh_views(read_shapes(spark, base))
-    ingest_feed(read_feed(spark, base), warehouse.strikes(), warehouse.append_path(), f"{warehouse.root}/rejects", loaded_at)
+    ingest_feed(read_feed(spark, base), warehouse.ids(), warehouse.append_path(), f"{warehouse.root}/rejects", loaded_at)
     return refresh_lag(warehouse)
 
 

@@ -20,7 +20,7 @@ from ..operators.audits import repeated_keys
 from ..operators.strikes import master_view
 from ..schema import DAILY_COLUMNS, STORE_COLUMNS, UNKNOWN_STATE
 from ..session import cut_lineage, read_if_present
-from ..sources.store import VersionedTables, write_year_partitioned
+from ..sources.store import VersionedTables, clustered_write, write_year_partitioned
 
 MASTER_KEY = ["event_id"]
 DAILY_KEY = ["strike_date", "state_name"]
@@ -84,6 +84,25 @@ class Warehouse:
         """The year-partitioned folder that takes rows appended to the current version, whose files stay as they are."""
         return self.tables.current_path("appended")
 
+    def index_ids(self) -> None:
+        """Write the current strike table's ids as a table of their own, clustered by id.
+
+        Ingests look ids up there: the table is a small part of the strikes'
+        bytes, and a batch reads only the files that its ids fall into.
+        """
+        path = self.tables.new_path("ids")
+        clustered_write(self.strikes().select("event_id").distinct(), path, ("event_id",))
+        self.tables.publish({"ids": path})
+
+    def ids(self) -> DataFrame:
+        """The id table with the ids of strikes appended since it was written, or the strike table if that was replaced since."""
+        tables = self.tables.latest("")
+        if "ids" not in tables or tables["ids"][0] < tables["strikes"][0]:
+            return self.strikes()
+        indexed = self.spark.read.parquet(tables["ids"][1])
+        added = read_if_present(lambda: self.spark.read.parquet(self.append_path()).select("event_id"))
+        return indexed if added is None else indexed.union(added)
+
     def write_strikes(self, strikes: DataFrame) -> str:
         """Write a new year-partitioned version of the strike table and publish it."""
         path = self.tables.new_path("strikes")

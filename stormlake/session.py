@@ -77,11 +77,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores else scan
 
 
-def plan_bytes(df: DataFrame) -> int:
-    """Spark's estimate of a result's size, from file sizes and the plan."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
     """The result of ``read``, or None if its path doesn't exist; any other error is raised."""
     try:

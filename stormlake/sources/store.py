@@ -19,11 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ..functions.timeparse import utc_year
 from ..schema import RAW_FIELDS
-from ..session import plan_bytes, read_if_present
-
-
-#: Bytes of input, as Spark estimates them, for each file of a clustered table.
-FILE_BYTES = 256 << 20
+from ..session import read_if_present
 
 
 def with_strike_year(strikes: DataFrame) -> DataFrame:
@@ -76,14 +72,15 @@ def clustered_write(
 
     Files then hold disjoint, ordered ranges of the sort columns, so the
     Parquet min/max statistics let time and state filters skip whole files
-    and row groups. ``files`` follows from the input's size by default.
+    and row groups. Without ``files``, adaptive execution sizes the files by
+    the bytes that really are written.
     With ``partition_by`` (e.g. ``strike_year``) the output also gets one
     folder per value; since each task holds one contiguous range, a folder
     receives files from only the few tasks whose range reaches into it.
     """
-    n = files or max(strikes.sparkSession.sparkContext.defaultParallelism, plan_bytes(strikes) // FILE_BYTES)
+    ranges = strikes.repartitionByRange(files, *sort_columns) if files else strikes.repartitionByRange(*sort_columns)
     writer = (
-        strikes.repartitionByRange(n, *sort_columns)
+        ranges
         .sortWithinPartitions(*sort_columns)
         .write.mode("errorifexists")
     )

@@ -33,10 +33,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.outcomes import (
     collapse_copies,
     ingest_stats,
+    known_ids,
     new_strikes,
     outcomes_of_lines,
     rejected_from_validated,
-    stored_ids,
     validated_lines,
     with_ingest_columns,
 )
@@ -89,7 +89,7 @@ class FeedStream:
         rows_path = self.batch_rows_path(batch_id)
         if not _committed(spark, rows_path):
             validated = cut_lineage(validated_lines(feed, keep_rejected_text=True))
-            outcomes = cut_lineage(outcomes_of_lines(collapse_copies(validated), wh.strikes()))
+            outcomes = cut_lineage(outcomes_of_lines(collapse_copies(validated), wh.ids()))
             rows = with_ingest_columns(new_strikes(outcomes, self.loaded_at))
             rejects = f"{self.progress}/rejects/batch={batch_id}"
             if not _committed(spark, rejects):
@@ -100,7 +100,7 @@ class FeedStream:
             )
             rows.write.mode("overwrite").parquet(rows_path)  # last: it marks the batch as decided and reported
         rows = spark.read.parquet(rows_path)
-        pending = rows.join(stored_ids(wh.strikes()), "event_id", "left_anti")
+        pending = rows.join(known_ids(rows, wh.ids()), "event_id", "left_anti")
         pending = cut_lineage(pending)
         if not pending.isEmpty():
             append_year_partitioned(pending.select(*STORE_COLUMNS), wh.append_path())
