@@ -44,6 +44,8 @@ SHARD_BYTES = 1 << 16
 MERGE_BYTES = 1 << 18
 #: Most different spans of an anchor that are merged in one task; they take about a megabyte.
 MOST_SPANS = 1 << 12
+#: Entries, of 64 bits each, of the bitmap that tells which texts a join needs.
+KEY_SLOTS = 1 << 18
 
 _PLACE_BITS = np.uint64(28)
 _PLACE = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
@@ -289,6 +291,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _may_have(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``may``: false for texts whose key isn't among ``keys``, true for all others and a few of these.
+
+    A bitmap of fixed size stands for the keys, so it can be broadcast at any
+    number of them, and texts that a join would drop needn't be shuffled for it.
+    """
+    slot = lambda: F.col("key").bitwiseAND(F.lit(KEY_SLOTS - 1)).alias("slot")
+    bit = lambda: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("key", 58).cast("int"))
+    slots = keys.groupBy(slot()).agg(F.bit_or(bit()).alias("bits"))
+    marked = texts.withColumn("slot", slot()).join(F.broadcast(slots), "slot", "left")
+    return marked.withColumn("may", F.coalesce(F.col("bits").bitwiseAND(bit()) != 0, F.lit(False))).drop("slot", "bits")
+
+
 def _chosen(spans: DataFrame) -> DataFrame:
     """The spans to look at in each text."""
     return spans.groupBy("key").agg(F.collect_list(F.struct("anchor", "span", F.col("all").alias("copies"), "start", "end")).alias("spans"))
@@ -327,20 +342,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     if some_crowded:
         crowded = broadcast_if_small(crowded)
     chosen = _chosen(firsts.join(crowded, "anchor", "left_anti") if some_crowded else firsts)
-    texts = docs.drop("doc_id").join(chosen, "key").select("text", "spans")
+    wanted = _may_have(docs.drop("doc_id"), firsts.select("key")).where("may")
+    texts = wanted.join(chosen, "key").select("text", "spans")
     fetched = texts.mapInArrow(_fetch, "anchor long, span long, copies int, bytes binary")
     judged = fetched.repartition("anchor").sortWithinPartitions("anchor")
     judged = cut_lineage(judged.mapInArrow(_judge, "anchor long, span long, ranges array<struct<from:int,to:int>>").where(F.size("ranges") > 0))
     if some_crowded:
-        texts = docs.drop("doc_id").join(_chosen(firsts.join(crowded, "anchor", "left_semi")), "key").select("text", "spans")
+        texts = wanted.join(_chosen(firsts.join(crowded, "anchor", "left_semi")), "key").select("text", "spans")
         judged = judged.union(_judge_crowded(texts))
 
     found = shared.where("copies > 0").join(judged, ["anchor", "span"]).select("key", "start", F.explode("ranges").alias("range"))
     found = found.select("key", (F.col("start") + F.col("range.from")).alias("from"), (F.col("start") + F.col("range.to")).alias("to"))
     known = shared.where("copies = 0").select("key", F.col("start").alias("from"), F.col("end").alias("to"))
-    ranges = found.union(known).groupBy("key").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
+    ranges = cut_lineage(found.union(known).groupBy("key").agg(F.collect_set(F.struct("from", "to")).alias("ranges")))
+    marked = _may_have(docs, ranges)
+    touched = marked.where("may").join(ranges, "key", "left").select("doc_id", "text", "ranges")
+    whole = marked.where("not may").select("doc_id", "text", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return docs.join(ranges, "key", "left").select("doc_id", "text", "ranges").mapInArrow(_cut, schema)
+    return touched.union(whole).mapInArrow(_cut, schema)
 
 
 def run_remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
