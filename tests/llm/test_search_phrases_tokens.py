@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from stormlake.llm import byte_pairs, phrases, search
+from stormlake.llm import byte_pairs, mixing, phrases, privacy, search
 
 
 def _encoding():
@@ -153,3 +153,19 @@ def test_phrases_equal_counting_everything(spark, monkeypatch, map_bits):
 
 def test_phrases_of_nothing(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_many_numbers_in_one_text(spark):
+    """The spans of a text with very many matches are those of its parts, moved."""
+    part = "card 4111 1111 1111 1111, call +44 20 7946 0958 or 10.0.0.1 then 12-34 56.78 "
+    docs = spark.createDataFrame([(1, part), (2, part * 3000)], "doc_id long, text string")
+    found = {row.doc_id: row.spans for row in privacy.find_spans(docs).collect()}
+    assert {span.kind for span in found[1]} >= {"card", "phone", "ip"}
+    moved = [(span.kind, span.start + at * len(part), span.end + at * len(part)) for at in range(3000) for span in found[1]]
+    assert [(span.kind, span.start, span.end) for span in found[2]] == moved
+
+
+@pytest.mark.parametrize("points", [1, 2, 3, 10, 97, 1000])
+def test_golden_steps_visit_every_point(points):
+    step = mixing.golden_step(points)
+    assert sorted(n * step % points for n in range(points)) == list(range(points))
