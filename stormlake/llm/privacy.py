@@ -22,6 +22,8 @@ KINDS = (*BASE_KINDS, "iban", "local_phone")
 LEAST_SCORE = 0.5
 #: Code points before a span in which a context word counts.
 CONTEXT = 32
+#: Matches whose spans are gathered in one array.
+STRETCH = 256
 CONTEXT_WORDS = {
     "email": "mail|contact|contacto|kontakt",
     "ip": r"\bip\b|address|host|server",
@@ -56,30 +58,41 @@ def _mod97(match: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), F.lit(0), step)
 
 
-def _spans(text: Column, original: Column, kind: str, pattern: str, score: Callable[[Column], Column]) -> Column:
+def _spans(text: Column, kind: str, pattern: str, score: Callable[[Column], Column]) -> Column:
     """Array of (start, rank, kind, end, score) of all matches with a high enough score; null for a null text.
 
     The text between matches and the matches themselves give the positions, in
-    code points.
+    code points. Matches are taken in stretches of STRETCH, each with an array of
+    its own, as adding to an array copies it: so the time grows with the
+    number of matches, not with its square.
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    rank = KINDS.index(kind)
-    empty = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,match:string>>)").alias("found"))
+    rank, item = KINDS.index(kind), "struct<start:int,rank:int,kind:string,end:int,score:double>"
+    state = lambda at, before, found: F.struct(at.alias("at"), before.alias("before"), found.alias("found"))
 
     def step(held: Column, part: Column) -> Column:
         start = held["at"] + F.char_length(part["gap"])
         end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"))
-        return F.struct(end.alias("at"), F.when(part["match"].isNull(), held["found"]).otherwise(F.array_append(held["found"], span)).alias("found"))
-
-    def scored(span: Column) -> Column:
-        before = F.substring(original, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
+        before = F.substring(F.concat(held["before"], part["gap"]), -CONTEXT, CONTEXT)
         near = F.when(F.lower(before).rlike(CONTEXT_WORDS[kind]), 0.3).otherwise(0.0)
-        total = F.when(score(span["match"]) > 0, F.least(score(span["match"]) + near, F.lit(1.0))).otherwise(0.0)
-        return F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), span["end"].alias("end"), total.alias("score"))
+        points = score(part["match"])
+        total = F.when(points > 0, F.least(points + near, F.lit(1.0))).otherwise(0.0)
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), total.alias("score"))
+        found = F.when(part["match"].isNotNull() & (total >= LEAST_SCORE), F.array_append(held["found"], span)).otherwise(held["found"])
+        return state(end, F.substring(F.concat(before, F.coalesce(part["match"], F.lit(""))), -CONTEXT, CONTEXT), found)
+
+    def stretch(parts: Column, held: Column, number: Column) -> Column:
+        own = state(held["at"], held["before"], F.expr(f"cast(array() as array<{item}>)"))
+        done = F.aggregate(F.slice(parts, number * STRETCH + 1, F.lit(STRETCH)), own, step)
+        return F.transform(F.array(done), lambda done: state(done["at"], done["before"], F.array_append(held["found"], done["found"])))[0]
+
+    def spans(parts: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / STRETCH).cast("int"))
+        start = state(F.lit(0), F.lit(""), F.expr(f"cast(array() as array<array<{item}>>)"))
+        return F.aggregate(numbers, start, lambda held, number: stretch(parts, held, number), lambda held: F.flatten(held["found"]))
 
-    found = F.aggregate(parts, empty, step, lambda held: held["found"])
-    return F.filter(F.transform(found, scored), lambda span: span["score"] >= LEAST_SCORE)
+    # A lambda's argument is computed once, however often it is read.
+    return F.when(text.isNotNull(), F.transform(F.array(parts), spans)[0])
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -116,7 +129,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
         "local_phone": (LOCAL_PHONE, lambda match: F.when(n_digits(match).between(7, 15), 0.3).otherwise(0.0)),
     }
     none = F.expr("cast(array() as array<struct<start:int,rank:int,kind:string,end:int,score:double>>)")
-    lists = [F.coalesce(_spans(F.col(f"_{kind}"), clean, kind, *scores[kind]), none) for kind in KINDS]
+    lists = [F.coalesce(_spans(F.col(f"_{kind}"), kind, *scores[kind]), none) for kind in KINDS]
     merged = F.transform(F.array_sort(F.concat(*lists)), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))
     return found.withColumn("spans", merged).drop("_clean", *(f"_{kind}" for kind in KINDS))
 
