@@ -35,9 +35,9 @@ PER_LANGUAGE = 2000
 #: Bits of the map of frequent phrases of one length: 8 MB.
 MAP_BITS = 1 << 26
 #: Bytes of text whose stripes a task builds at a time.
-STRIPE_BYTES = 1 << 22
+STRIPE_BYTES = 1 << 20
 #: Entries of stripes that a task gathers before it merges them.
-HELD_ENTRIES = 1 << 20
+HELD_ENTRIES = 1 << 19
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -59,7 +59,7 @@ class Words:
     def __init__(self, batch: pa.RecordBatch) -> None:
         terms, text, starts = split_terms(batch.column("text"), _WORDS)
         data, _ = text_bytes(batch.column("text"))
-        pieces = np.cumsum(_BREAKS[data])[starts] if len(starts) else starts
+        pieces = np.cumsum(_BREAKS[data], dtype=np.int32)[starts] if len(starts) else starts
         terms, langs = terms.dictionary_encode(), batch.column("lang").dictionary_encode()
         self.terms, self.langs = terms.dictionary, langs.dictionary
         self.word = np.asarray(terms.indices).astype(np.int64)
