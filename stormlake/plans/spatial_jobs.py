@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import spatial as sp
+from ..operators.cell_cover import state_cell_cover
 from ..sources.tables import read_shapes, read_store
 
 
@@ -25,6 +26,11 @@ def run_state_grid_cells(spark: SparkSession, base: str, cell_deg: float = 1.0,
     return sp.state_grid_cells(sp.boundary_load(read_shapes(spark, base)), cell_deg, tolerance)
 
 
+def run_state_cell_cover(spark: SparkSession, base: str) -> DataFrame:
+    """Map cells wholly inside each state or on its border."""
+    return state_cell_cover(sp.boundary_load(read_shapes(spark, base)))
+
+
 def run_bbox_join(spark: SparkSession, base: str) -> DataFrame:
     """Stored strikes paired with every state whose box holds them."""
     states = sp.boundary_load(read_shapes(spark, base))

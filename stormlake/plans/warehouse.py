@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..operators.aggregates import COUNT_COLUMNS, daily_partials
 from ..operators.audits import repeated_keys
 from ..operators.strikes import master_view
-from ..schema import DAILY_COLUMNS, STORE_COLUMNS, UNKNOWN_STATE
+from ..schema import DAILY_COLUMNS, STORE_COLUMNS, STORE_SCHEMA, UNKNOWN_STATE
 from ..session import cut_lineage, read_if_present
 from ..sources.store import VersionedTables, clustered_write, write_year_partitioned
 
@@ -77,9 +77,13 @@ class Warehouse:
         if path is None:
             raise ValueError("the warehouse has no strike table yet")
         stored = self.spark.read.parquet(path).select(*STORE_COLUMNS)
-        added = read_if_present(lambda: self.spark.read.parquet(self.append_path()).select(*STORE_COLUMNS))
+        added = self.appended()
         return stored if added is None else stored.unionByName(added)
 
+    def appended(self) -> DataFrame | None:
+        """The rows appended to the current version; None before the first append."""
+        return read_if_present(lambda: self.spark.read.schema(STORE_SCHEMA).parquet(self.append_path()).select(*STORE_COLUMNS))
+
     def append_path(self) -> str | None:
         """The year-partitioned folder that takes rows appended to the current version, whose files stay as they are."""
         return self.tables.current_path("appended")
@@ -100,8 +104,8 @@ class Warehouse:
         if "ids" not in tables or tables["ids"][0] < tables["strikes"][0]:
             return self.strikes()
         indexed = self.spark.read.parquet(tables["ids"][1])
-        added = read_if_present(lambda: self.spark.read.parquet(self.append_path()).select("event_id"))
-        return indexed if added is None else indexed.union(added)
+        added = self.appended()
+        return indexed if added is None else indexed.union(added.select("event_id"))
 
     def write_strikes(self, strikes: DataFrame) -> str:
         """Write a new year-partitioned version of the strike table and publish it."""
