@@ -20,6 +20,9 @@ from .texts import read_documents
 #: Labelled documents read per language, and bytes of dictionary made of them.
 SAMPLE_DOCUMENTS = 400
 DICTIONARY_BYTES = 1 << 15
+#: Longest text, in bytes, that enters a dictionary whole, and characters of the stretch taken from a longer one.
+WHOLE_BYTES = DICTIONARY_BYTES // 4
+STRETCH = WHOLE_BYTES // 4
 #: A long text is compressed in pieces, so that its own history doesn't outweigh the dictionary.
 PIECE_BYTES = 1 << 13
 #: Least share of bytes that the best dictionary must save over the second for a sure verdict.
@@ -44,16 +47,19 @@ def held_out(doc_id: Column) -> Column:
 def build_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each language, from a bounded sample of ``labelled`` (doc_id, text, lang).
 
-    Documents are taken in the order of a hash of their ids, whole, up to
+    Documents are taken in the order of a hash of their ids, up to
     SAMPLE_DOCUMENTS; those that don't fit the space left are passed over.
-    Rows with a null language or text don't count. Texts are looked up for
-    the sample only.
+    A text over WHOLE_BYTES gives one stretch, from a place that its id
+    decides, so languages of long texts alone are learned too. Rows with a
+    null language or text don't count. Texts are looked up for the sample only.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0) & (F.octet_length("text") <= DICTIONARY_BYTES // 4))
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    start = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.greatest(F.length("text") - STRETCH, F.lit(0)) + 1).cast("int") + 1
+    piece = F.when(F.octet_length("text") <= WHOLE_BYTES, F.col("text")).otherwise(F.substring("text", start, F.lit(STRETCH)))
     order = F.struct(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
     ranked = usable.select("doc_id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(order)).alias("rank"))
     sample = F.broadcast(ranked.where(F.col("rank") <= SAMPLE_DOCUMENTS))
-    texts = usable.join(sample, ["doc_id", "lang"]).select("lang", "rank", "text").orderBy("lang", "rank", "text")
+    texts = usable.join(sample, ["doc_id", "lang"]).select("lang", "rank", piece.alias("text")).orderBy("lang", "rank", "text")
     parts: dict[str, list[bytes]] = {}
     for row in texts.toLocalIterator():
         held, text = parts.setdefault(row.lang, []), row.text.lower().encode()

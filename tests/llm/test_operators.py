@@ -309,6 +309,18 @@ def test_language_of_held_out_documents(spark, tables):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_languages_of_long_texts_alone_are_learned(spark):
+    # Made up for the test: words of two invented languages, one of them in long texts only.
+    words = {"short": ["kala", "miro", "tesu", "vonda"], "long": ["brixt", "gnorp", "flimsch", "dwarg"]}
+    draw = random.Random(2)
+    text = lambda lang, n: " ".join(draw.choice(words[lang]) for _ in range(n))
+    rows = [(i, text("short", 50), "short") for i in range(20)] + [(100 + i, text("long", 20_000), "long") for i in range(5)]
+    learned = language.build_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(learned) == {"short", "long"} and max(map(len, learned.values())) <= language.DICTIONARY_BYTES + 100
+    found = language.identify(spark.createDataFrame([(text("short", 30),), (text("long", 30),)], "text string"), learned)
+    assert [row.lang_pred for row in found.collect()] == ["short", "long"]
+
+
 def test_language_of_odd_texts(docs, texts):
     for row in language.identify(docs, {"a": b"some words", "b": b"other words"}).collect():
         assert (row.lang_pred == "und") == (not any(map(str.isalpha, texts[row.doc_id]))) and 0 <= row.score <= 1
