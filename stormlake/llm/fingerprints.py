@@ -9,6 +9,8 @@ followed by the leaves in order, so every inner node can be had from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,9 +61,47 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(F.substring_index(one, ":", 1) == F.substring_index(other, ":", 1), 1.0).otherwise(F.least(shared, F.lit(1.0)))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _equal_from_start(one: Column, other: Column) -> Column:
+    """How many entries two arrays share from their start on."""
+    differs = F.array_position(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False)
+    return F.when(differs == 0, F.size(one)).otherwise(differs.cast("int") - 1)
+
+
 def edited_paragraphs(old: Column, new: Column) -> Column:
-    """Numbers, from 0, of the new text's paragraphs whose branches differ from the old text's at the same place."""
-    split = lambda print_: F.split(F.substring_index(print_, ":", -1), "[./]")
-    before, after = split(old), split(new)
-    changed = F.transform(after, lambda part, at: F.when(~F.coalesce(F.get(before, at) == part, F.lit(False)), at))
-    return F.when(old == new, F.expr("cast(array() as array<int>)")).otherwise(F.filter(changed, lambda at: at.isNotNull()))
+    """Numbers, from 0, of the new text's paragraphs that were put in or changed.
+
+    Branches that both trees have at their start or end are passed over. Of
+    those between, a paragraph is edited unless the old text has the same
+    branch there. So a line put in counts alone, and lines after it don't. A
+    removed paragraph has no number. Equal texts give an empty array.
+    """
+    branches = lambda print_: F.split(F.substring_index(print_, ":", -1), "[./]")
+
+    def without_ends(both: Column) -> Column:
+        before, after = both["before"], both["after"]
+        shorter = F.least(F.size(before), F.size(after))
+        ends = F.struct(_equal_from_start(before, after).alias("head"), _equal_from_start(F.reverse(before), F.reverse(after)).alias("tail"))
+
+        def cut(equal: Column) -> Column:
+            head, tail = equal["head"], F.least(equal["tail"], shorter - equal["head"])
+            middle = lambda parts: F.slice(parts, head + 1, F.size(parts) - head - tail)
+            return F.struct(head.alias("head"), middle(before).alias("before"), middle(after).alias("after"))
+
+        return _with(ends, cut)
+
+    def numbers(rest: Column) -> Column:
+        # Each branch is looked up in the shorter of two lists: those that stayed, or those that are new.
+        lists = F.struct(F.array_intersect(rest["after"], rest["before"]).alias("stayed"), F.array_except(rest["after"], rest["before"]).alias("fresh"))
+
+        def pick(found: Column) -> Column:
+            is_new = lambda part: F.when(F.size(found["stayed"]) < F.size(found["fresh"]), ~F.array_contains(found["stayed"], part)).otherwise(F.array_contains(found["fresh"], part))
+            return F.array_compact(F.transform(rest["after"], lambda part, at: F.when(is_new(part), at + rest["head"])))
+
+        return _with(lists, pick)
+
+    return _with(_with(F.struct(branches(old).alias("before"), branches(new).alias("after")), without_ends), numbers)

@@ -182,6 +182,27 @@ def test_fingerprints(spark):
     assert got[0].edited == [] and got[1].edited == [1]
 
 
+def test_edits_are_located_by_branch(spark):
+    draw, lines = random.Random(3), [f"line {n} with some words of its own, more than one piece long" for n in range(12)]
+    rows, expected = [], []
+    for _ in range(60):
+        old = [draw.choice(lines) for _ in range(draw.randint(1, 9))]
+        new = list(old)
+        for _ in range(draw.randint(0, 2)):
+            at = draw.randint(0, len(new))
+            new[at : at + draw.randint(0, 1)] = [draw.choice([*lines, "a new line", "another one"])] * draw.randint(0, 2)
+        new = new or [""]
+        head = next((n for n, (a, b) in enumerate(zip(old, new)) if a != b), min(len(old), len(new)))
+        tail = next((n for n, (a, b) in enumerate(zip(old[head:][::-1], new[head:][::-1])) if a != b), min(len(old), len(new)) - head)
+        rows.append(("\n".join(old), "\n".join(new)))
+        expected.append([n for n in range(head, len(new) - tail) if new[n] not in old[head : len(old) - tail]])
+    rows.append(("\n".join(lines), "\n".join(["put in at the top", *lines])))
+    expected.append([0])
+    found = fingerprints.edited_paragraphs(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
+    got = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "n int, a string, b string").select("n", found.alias("edited")).orderBy("n").collect()
+    assert [r.edited for r in got] == expected
+
+
 def test_quality_counts(docs, texts):
     model = quality.Model(quality.np.zeros(3 * quality.BUCKETS, "float32"))
     for row in quality.judge_quality(docs, model).collect():
