@@ -19,14 +19,15 @@ from ..functions.intensity import micro
 from ..session import cut_lineage
 from .components import components
 
-#: Cells per row of cell numbers; more than any longitude or latitude needs.
-ROW = 1 << 27
+#: Coordinates lie within so many degrees on both sides of zero: all values of the stored type do.
+MOST_DEGREES = 1000
+#: Start of 2100 in microseconds. Cells up to then must have numbers of their own.
+LAST = 4_102_444_800_000_000
 
 
-def _number(cell: tuple[Column, Column, Column]) -> Column:
-    """One number for a cell's place in time, x and y."""
-    at, x, y = cell
-    return (at * ROW + x * (1 << 13) + y).cast("bigint")
+def _number(at, x, y, row: int):
+    """One number for a cell's place in time, x and y, with ``row`` cells along x and y."""
+    return (at * row + x) * row + y
 
 
 def _close(p: Column, q: Column, reach: int, wait: int) -> Column:
@@ -40,13 +41,18 @@ def storm_episodes(strikes: DataFrame, degrees: float = 0.1, minutes: int = 30)
 
     storm_id is the least event id. Limits are inclusive and compared exactly
     in micro-degrees and microseconds. Every strike belongs to one storm.
+    Limits so small that cells can't be numbered in 64 bits are refused; with
+    30 minutes, that is below 0.002 degrees.
     """
     reach, wait = round(degrees * MICRO), minutes * 60_000_000
     side = math.isqrt(reach * reach // 2)  # a cell's diagonal is within reach
     far = -(-reach // side)
+    row = 2 * MOST_DEGREES * MICRO // side + 2 * far + 2  # neighbours beyond an edge are in no other row
+    if _number(LAST // wait, row, row, row) >= 1 << 63:
+        raise ValueError(f"{degrees} degrees and {minutes} minutes give too many cells")
     points = strikes.select("event_id", "radiance", "timestamp", micro(F.col("longitude")).alias("x"), micro(F.col("latitude")).alias("y"), F.unix_micros("timestamp").alias("t"))
-    place = [F.floor(F.col("t") / wait), F.floor((F.col("x") + 180 * MICRO) / side), F.floor((F.col("y") + 90 * MICRO) / side)]
-    points = points.withColumn("cell", _number(place)).withColumn("p", F.struct("x", "y", "t"))
+    step = lambda name: F.floor((F.col(name) + MOST_DEGREES * MICRO) / side)
+    points = points.withColumn("cell", _number(F.floor(F.col("t") / wait), step("x"), step("y"), row).cast("bigint")).withColumn("p", F.struct("x", "y", "t"))
     outer = [pick("p", by) for by in ("x", "y", "t") for pick in (F.min_by, F.max_by)]
     cells = cut_lineage(points.groupBy("cell").agg(
         F.array_distinct(F.array(*outer)).alias("outer"),
@@ -55,7 +61,7 @@ def storm_episodes(strikes: DataFrame, degrees: float = 0.1, minutes: int = 30)
     ))
 
     steps = [(t, x, y) for t in (0, 1) for x in range(-far, far + 1) for y in range(-far, far + 1) if (t, x, y) > (0, 0, 0)]
-    offsets = F.array(*[F.lit(t * ROW + x * (1 << 13) + y).cast("bigint") for t, x, y in steps])
+    offsets = F.array(*[F.lit(_number(t, x, y, row)).cast("bigint") for t, x, y in steps])
     ahead = cells.select(F.col("cell").alias("a"), F.col("outer").alias("of_a"), F.explode(offsets).alias("step")).withColumn("b", F.col("a") + F.col("step"))
     pairs = ahead.join(cells.select(F.col("cell").alias("b"), F.col("outer").alias("of_b")), "b")
     linked = F.exists("of_a", lambda p: F.exists("of_b", lambda q: _close(p, q, reach, wait)))

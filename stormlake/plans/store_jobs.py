@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ..operators import aggregates as agg
 from ..operators import spatial as sp
 from ..operators.outcomes import line_outcomes, new_strikes
+from ..operators.place_time import strikes_near, write_by_place_and_time
 from ..operators.strikes import filter_intensity, master_view, pruned_time_range
 from ..schema import DAILY_COLUMNS, RAW_FIELDS, STORE_COLUMNS
 from ..session import configure, cut_lineage, run_dir
@@ -72,6 +73,14 @@ def run_clustered_write(spark: SparkSession, base: str, sort_columns=("timestamp
     return spark.read.parquet(path).select(*STORE_COLUMNS)
 
 
+def run_filter_place_time(spark: SparkSession, base: str, longitude=78.25, latitude=20.5, radius=2.0, start="2024-01-01", end="2024-12-31") -> DataFrame:
+    """Store the strikes along a curve through place and time, and read those near a place in a UTC time range from there."""
+    configure(spark)
+    path = run_dir(spark, "place-time")
+    write_by_place_and_time(read_store(spark, base), path)
+    return strikes_near(spark.read.parquet(path), longitude, latitude, radius, start, end).select(*STORE_COLUMNS, "distance")
+
+
 def run_high_intensity_extract(spark: SparkSession, base: str) -> DataFrame:
     """Write the High-intensity strikes ordered by time; read the extract back."""
     configure(spark)
@@ -241,6 +250,14 @@ SELECT event_id, latitude, longitude, "timestamp", radiance, flash_type, quality
 FROM strike_store
 """
 
+FILTER_PLACE_TIME_SQL = """
+SELECT event_id, latitude, longitude, "timestamp", radiance, flash_type, quality_flag, state_id, created_at,
+       sqrt(((longitude - 78.25) * (longitude - 78.25) + (latitude - 20.5) * (latitude - 20.5))::DOUBLE) AS distance
+FROM strike_store
+WHERE (longitude - 78.25) * (longitude - 78.25) + (latitude - 20.5) * (latitude - 20.5) <= 4
+  AND "timestamp" BETWEEN TIMESTAMPTZ '2024-01-01 00:00:00+00' AND TIMESTAMPTZ '2024-12-31 00:00:00+00'
+"""
+
 HIGH_INTENSITY_EXTRACT_SQL = """
 SELECT event_id, latitude, longitude, "timestamp", radiance, flash_type, quality_flag, state_id, created_at
 FROM strike_store WHERE radiance IS NULL OR radiance >= 150

@@ -116,9 +116,14 @@ class Warehouse:
 
     # derived tables ---------------------------------------------------------
     def refresh_views(self, shapes: DataFrame) -> RefreshResult:
-        """Recompute master and daily in full; publish both only if their keys are unique."""
+        """Recompute master and daily in full; publish both only if their keys are unique.
+
+        The master table is written in order of time, so that the dashboard's
+        time ranges read few of its files.
+        """
         strikes = self.strikes().select(*STORE_COLUMNS)
-        master_path = self.tables.write("master", master_view(strikes, shapes))
+        master_path = self.tables.new_path("master")
+        clustered_write(master_view(strikes, shapes), master_path, ("timestamp", "event_id"))
         daily_path = self.tables.write(
             "daily", daily_storage(daily_partials(strikes, shapes)), partition_by="strike_month"
         )

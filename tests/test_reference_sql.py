@@ -36,6 +36,7 @@ CASES = [
     ("year_partition_write", store_jobs.run_year_partition_write, store_jobs.YEAR_PARTITION_WRITE_SQL),
     ("pruned_time_scan", store_jobs.run_pruned_time_scan, store_jobs.PRUNED_TIME_SCAN_SQL),
     ("clustered_write", store_jobs.run_clustered_write, store_jobs.CLUSTERED_WRITE_SQL),
+    ("filter_place_time", store_jobs.run_filter_place_time, store_jobs.FILTER_PLACE_TIME_SQL),
     ("high_intensity_extract", store_jobs.run_high_intensity_extract, store_jobs.HIGH_INTENSITY_EXTRACT_SQL),
     ("reset_states", store_jobs.run_reset_states, store_jobs.RESET_STATES_SQL),
     ("master_view", store_jobs.run_master_view, store_jobs.MASTER_VIEW_SQL),

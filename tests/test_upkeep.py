@@ -124,7 +124,7 @@ def test_storm_alerts(spark, index, tmp_path, monkeypatch, batches, stop):
     assert got == [(1, dt.datetime(2024, 7, 1, 10), 8, arrivals[5])]
 
 
-def _storms(rows):
+def _storms(rows, reach=10**5):
     """Storms by comparing every pair."""
     root = list(range(len(rows)))
 
@@ -137,7 +137,7 @@ def _storms(rows):
     for n, (x, y, t) in enumerate(place):
         for m in range(n):
             u, v, s = place[m]
-            if (x - u) ** 2 + (y - v) ** 2 <= 10**10 and abs(t - s) <= dt.timedelta(minutes=30):
+            if (x - u) ** 2 + (y - v) ** 2 <= reach**2 and abs(t - s) <= dt.timedelta(minutes=30):
                 root[find(n)] = find(m)
     groups = defaultdict(list)
     for n, row in enumerate(rows):
@@ -158,5 +158,15 @@ def test_storms_equal_brute_force(spark):
     assert normalised(storm_episodes(spark.createDataFrame(rows, STORE_SCHEMA)).collect()) == normalised(expected)
 
 
+def test_storms_of_small_reach(spark):
+    draw = random.Random(6)
+    rows = [_strike(n, f"{draw.choice([-60, 20, 70]) + draw.uniform(0, 0.04):.6f}", f"{draw.choice([-170, 21.6, 80]) + draw.uniform(0, 0.04):.6f}") for n in range(400)]
+    expected = _storms(rows, 4000)
+    assert len(expected) > 20
+    assert normalised(storm_episodes(spark.createDataFrame(rows, STORE_SCHEMA), degrees=0.004).collect()) == normalised(expected)
+    with pytest.raises(ValueError):
+        storm_episodes(spark.createDataFrame(rows, STORE_SCHEMA), degrees=0.0001)
+
+
 def test_no_storms_without_strikes(spark):
     assert storm_episodes(spark.createDataFrame([], STORE_SCHEMA)).count() == 0
