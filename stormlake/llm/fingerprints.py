@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 #: Least characters of a piece, which then runs to the end of its word, and hexadecimal digits of its code.
 PIECE = 24
-DIGITS = 5
+DIGITS = 8
 
 
 def _hex(value: Column, digits: int) -> Column:
