@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from ..functions.geometry import MICRO, cross
 from ..session import cut_lineage
-from .spatial import state_boxes, state_edges
+from .joins import broadcast_if_small
+from .spatial import SpatialIndex, assign_states_two_pass, state_boxes, state_edges, with_point_columns
 
 #: Cells of this level are a 32nd of a degree wide; a cell's centre is a whole number of micro-degrees down to here.
 DEEPEST = 5
 CELL = ["state_id", "cell_x", "cell_y"]
+#: Level of the cells that serve lookups: an eighth of a degree, so that a country has tens of thousands.
+LOOKUP_LEVEL = 3
 
 
 def polygon_edges(states: DataFrame) -> DataFrame:
@@ -98,3 +101,33 @@ def state_cell_cover(states: DataFrame, deepest: int = DEEPEST) -> DataFrame:
         found.append(inside.withColumns({"level": F.lit(level), "kind": F.lit("inside")}))
     found.append(border.withColumns({"level": F.lit(deepest), "kind": F.lit("border")}))
     return reduce(DataFrame.unionByName, found).select("state_id", "level", "cell_x", "cell_y", "kind")
+
+
+def clear_cells(states: DataFrame, level: int = LOOKUP_LEVEL) -> DataFrame:
+    """Cells of one level all of whose points get the same state: cell_x, cell_y and clear_id.
+
+    Where states overlap, the lowest id counts, so a cell is clear if it lies
+    wholly inside a state and on the border of none with a lower id.
+    """
+    cover = state_cell_cover(states, level)
+    for name in ("cell_x", "cell_y"):
+        within = F.expr(f"shiftleft(1L, {level} - level)")
+        cover = cover.withColumn(name, F.explode(F.sequence(F.col(name) * within, (F.col(name) + 1) * within - 1)))
+    least = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("state_id")))
+    cells = cover.groupBy("cell_x", "cell_y").agg(least("inside").alias("clear_id"), least("border").alias("_border"))
+    return cells.where(F.col("clear_id").isNotNull() & (F.col("_border").isNull() | (F.col("clear_id") < F.col("_border")))).drop("_border")
+
+
+def assign_states_by_cells(strikes: DataFrame, states: DataFrame, index: SpatialIndex, level: int = LOOKUP_LEVEL) -> DataFrame:
+    """The result of ``assign_states_two_pass``, with polygon tests only for strikes outside the clear cells.
+
+    The polygons of one state must not overlap each other, as in any valid
+    multipolygon.
+    """
+    width = MICRO // 2**level
+    points = with_point_columns(strikes)
+    for name, axis in (("cell_x", "geom_x"), ("cell_y", "geom_y")):
+        points = points.withColumn(f"_{name}", F.floor(F.col(axis) / width))
+    cells = broadcast_if_small(cut_lineage(clear_cells(states, level).toDF("_cell_x", "_cell_y", "_clear_id")))
+    points = points.join(cells, ["_cell_x", "_cell_y"], "left").drop("_cell_x", "_cell_y")
+    return assign_states_two_pass(points, index, known="_clear_id").drop("_clear_id")

@@ -44,6 +44,8 @@ DEFAULT_TOLERANCE = 0.05
 # Largest index that is broadcast to every task, and the bytes of one of its edges or boxes.
 MAX_BROADCAST_BYTES = 256 << 20
 ENTRY_BYTES = 64
+#: Keys from here down belong to no band or cell of the lookup tables.
+NOWHERE = -(1 << 40)
 
 
 @dataclass(frozen=True)
@@ -218,14 +220,19 @@ def with_point_columns(strikes: DataFrame) -> DataFrame:
     return strikes.withColumn("geom_x", micro(F.col("longitude"))).withColumn("geom_y", micro(F.col("latitude")))
 
 
-def _lookup(points: DataFrame, index: SpatialIndex, need_cells: bool = True) -> DataFrame:
-    """Attach the band candidates and (optionally) the cell candidates to every point row."""
+def _lookup(points: DataFrame, index: SpatialIndex, need_cells: bool = True, known: Column | None = None) -> DataFrame:
+    """Attach the band candidates and (optionally) the cell candidates to every point row.
+
+    Rows whose state is ``known`` get keys that no candidates have, different
+    ones so that a shuffle join deals them evenly.
+    """
     g = index.grid
-    p = with_point_columns(spread(points)).withColumn("_band", _floor_div(F.col("geom_y"), g.band_u))
+    key = lambda place: place if known is None else F.when(known.isNull(), place).otherwise(NOWHERE - F.col("geom_x"))
+    p = with_point_columns(spread(points)).withColumn("_band", key(_floor_div(F.col("geom_y"), g.band_u)))
     bands = index.bands.withColumnRenamed("band", "_band")
     out = p.join(bands, "_band", "left")
     if need_cells:
-        out = out.withColumn("_cx", _floor_div(F.col("geom_x"), g.cell_u)).withColumn(
+        out = out.withColumn("_cx", key(_floor_div(F.col("geom_x"), g.cell_u))).withColumn(
             "_cy", _floor_div(F.col("geom_y"), g.cell_u)
         )
         cells = index.cells.withColumnRenamed("cell_x", "_cx").withColumnRenamed("cell_y", "_cy")
@@ -255,14 +262,17 @@ def _near_candidates(tol_u: int) -> Column:
     return F.filter(d, lambda s: s["d2"] <= F.lit(limit))
 
 
-def assign_states_two_pass(strikes: DataFrame, index: SpatialIndex) -> DataFrame:
+def assign_states_two_pass(strikes: DataFrame, index: SpatialIndex, known: str | None = None) -> DataFrame:
     """One state per strike row: containing state (lowest id), else nearest within tolerance.
 
     Adds ``state_id_new``, ``match_pass`` (1, 2 or null) and ``distance``
-    (degrees; 0 for pass 1, null when unmatched).
+    (degrees; 0 for pass 1, null when unmatched). A column ``known`` can name
+    the containing state of some rows, which are then not tested.
     """
-    looked = _lookup(strikes, index)
+    looked = _lookup(strikes, index, known=None if known is None else F.col(known))
     inside = F.array_min(_inside_ids())
+    if known is not None:
+        inside = F.coalesce(F.col(known), inside)
     nearest = F.array_min(_near_candidates(index.grid.tol_u))
     out = looked.withColumn("_in", inside).withColumn(
         "_nn", F.when(F.col("_in").isNull(), nearest)

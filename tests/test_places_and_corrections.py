@@ -13,16 +13,17 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from stormlake.operators.cell_cover import state_cell_cover
+from stormlake.operators.cell_cover import assign_states_by_cells, clear_cells, state_cell_cover
 from stormlake.operators.nearest import nearest_strikes, strikes_in_cells, write_by_place
 from stormlake.operators.percentiles import monthly_percentiles, radiance_days
-from stormlake.operators.spatial import boundary_load
+from stormlake.operators.spatial import SpatialIndex, assign_states_two_pass, boundary_load
 from stormlake.plans.corrections import apply_corrections, record_origins, withdraw_lines
 from stormlake.plans.ingest import ingest_feed
 from stormlake.plans.warehouse import Warehouse
 from stormlake.schema import FEED_SCHEMA, SHAPES_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
+from stormlake.sources.tables import read_shapes, read_store
 
-from .helpers import normalised
+from .helpers import data_root, normalised
 
 DAY = dt.datetime(2024, 7, 1)
 SHAPES = [
@@ -71,6 +72,26 @@ def _cover(polygons, deepest):
     return found + [(deepest, *cell, "border") for cell in border]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "overlapping"])
+def test_states_by_cells_equal_states_by_polygons(spark, scale):
+    if scale == "overlapping":  # state 2 lies across 1 and 3; 4 has a hole
+        square = lambda x, y, side: f"({x} {y}, {x + side} {y}, {x + side} {y + side}, {x} {y + side}, {x} {y})"
+        shapes = [(1, square(70, 10, 3)), (2, square(71.03, 11.1, 4)), (3, square(74, 10, 3)), (4, square(80, 10, 3) + ", " + square(81, 11, 1))]
+        states = spark.createDataFrame([(n, f"s{n}", None, "r", f"POLYGON ({rings})") for n, rings in shapes], SHAPES_SCHEMA)
+        draw = random.Random(8)
+        place = lambda low, high: Decimal(f"{draw.choice([draw.uniform(low, high), draw.randint(low * 8, high * 8) / 8]):.6f}")
+        strikes = spark.createDataFrame([(n, place(9, 16), place(69, 84), dt.datetime(2024, 1, 1), None, None, 0, None, None) for n in range(4000)], STORE_SCHEMA)
+    else:
+        strikes, states = read_store(spark, f"{data_root()}/{scale}"), read_shapes(spark, f"{data_root()}/{scale}")
+    states = boundary_load(states)
+    index = SpatialIndex.build(states)
+    assert clear_cells(states).count() > 100
+    columns = ["event_id", "geom_x", "geom_y", "state_id_new", "match_pass", "distance"]
+    got, expected = assign_states_by_cells(strikes, states, index), assign_states_two_pass(strikes, index)
+    assert got.columns == expected.columns
+    assert normalised(got.select(*columns).collect()) == normalised(expected.select(*columns).collect())
+
+
 def test_cell_cover_equals_brute_force(spark):
     states = boundary_load(spark.createDataFrame(SHAPES, SHAPES_SCHEMA))
     expected = []
