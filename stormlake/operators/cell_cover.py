@@ -103,31 +103,33 @@ def state_cell_cover(states: DataFrame, deepest: int = DEEPEST) -> DataFrame:
     return reduce(DataFrame.unionByName, found).select("state_id", "level", "cell_x", "cell_y", "kind")
 
 
-def clear_cells(states: DataFrame, level: int = LOOKUP_LEVEL) -> DataFrame:
-    """Cells of one level all of whose points get the same state: cell_x, cell_y and clear_id.
+def lookup_cells(states: DataFrame, level: int = LOOKUP_LEVEL) -> DataFrame:
+    """Cells of one level that states reach into: cell_x, cell_y and clear_id, the state of all of a cell's points.
 
-    Where states overlap, the lowest id counts, so a cell is clear if it lies
-    wholly inside a state and on the border of none with a lower id.
+    Where states overlap, the lowest id counts. So clear_id is null unless the
+    cell lies wholly inside a state and on the border of none with a lower id.
     """
     cover = state_cell_cover(states, level)
     for name in ("cell_x", "cell_y"):
         within = F.expr(f"shiftleft(1L, {level} - level)")
         cover = cover.withColumn(name, F.explode(F.sequence(F.col(name) * within, (F.col(name) + 1) * within - 1)))
     least = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("state_id")))
-    cells = cover.groupBy("cell_x", "cell_y").agg(least("inside").alias("clear_id"), least("border").alias("_border"))
-    return cells.where(F.col("clear_id").isNotNull() & (F.col("_border").isNull() | (F.col("clear_id") < F.col("_border")))).drop("_border")
+    cells = cover.groupBy("cell_x", "cell_y").agg(least("inside").alias("_inside"), least("border").alias("_border"))
+    clear = F.when(F.col("_border").isNull() | (F.col("_inside") < F.col("_border")), F.col("_inside"))
+    return cells.select("cell_x", "cell_y", clear.alias("clear_id"))
 
 
-def assign_states_by_cells(strikes: DataFrame, states: DataFrame, index: SpatialIndex, level: int = LOOKUP_LEVEL) -> DataFrame:
-    """The result of ``assign_states_two_pass``, with polygon tests only for strikes outside the clear cells.
+def assign_states_by_cells(strikes: DataFrame, cells: DataFrame, index: SpatialIndex, level: int = LOOKUP_LEVEL) -> DataFrame:
+    """The result of ``assign_states_two_pass``, with polygon tests only for strikes in cells on a border.
 
-    The polygons of one state must not overlap each other, as in any valid
-    multipolygon.
+    ``cells`` are the ``lookup_cells`` of the same level. The polygons of one
+    state must not overlap each other, as in any valid multipolygon.
     """
     width = MICRO // 2**level
     points = with_point_columns(strikes)
-    for name, axis in (("cell_x", "geom_x"), ("cell_y", "geom_y")):
-        points = points.withColumn(f"_{name}", F.floor(F.col(axis) / width))
-    cells = broadcast_if_small(cut_lineage(clear_cells(states, level).toDF("_cell_x", "_cell_y", "_clear_id")))
-    points = points.join(cells, ["_cell_x", "_cell_y"], "left").drop("_cell_x", "_cell_y")
-    return assign_states_two_pass(points, index, known="_clear_id").drop("_clear_id")
+    for name, axis in (("_cell_x", "geom_x"), ("_cell_y", "geom_y")):
+        points = points.withColumn(name, F.floor(F.col(axis) / width))
+    cells = broadcast_if_small(cells.select(F.col("cell_x").alias("_cell_x"), F.col("cell_y").alias("_cell_y"), "clear_id", F.lit(True).alias("_reached")))
+    on_border = F.col("_reached").isNotNull() & F.col("clear_id").isNull()
+    points = points.join(cells, ["_cell_x", "_cell_y"], "left").withColumn("_known", F.when(~on_border, F.struct(F.col("clear_id").alias("state_id"))))
+    return assign_states_two_pass(points.drop("_cell_x", "_cell_y", "clear_id", "_reached"), index, known="_known").drop("_known")

@@ -223,16 +223,16 @@ def with_point_columns(strikes: DataFrame) -> DataFrame:
 def _lookup(points: DataFrame, index: SpatialIndex, need_cells: bool = True, known: Column | None = None) -> DataFrame:
     """Attach the band candidates and (optionally) the cell candidates to every point row.
 
-    Rows whose state is ``known`` get keys that no candidates have, different
-    ones so that a shuffle join deals them evenly.
+    Rows that need no candidates, as ``known`` tells, get keys that none have:
+    different ones, so that a shuffle join deals them evenly.
     """
     g = index.grid
-    key = lambda place: place if known is None else F.when(known.isNull(), place).otherwise(NOWHERE - F.col("geom_x"))
-    p = with_point_columns(spread(points)).withColumn("_band", key(_floor_div(F.col("geom_y"), g.band_u)))
+    key = lambda place, answer: place if known is None else F.when(answer(known).isNull(), place).otherwise(NOWHERE - F.col("geom_x"))
+    p = with_point_columns(spread(points)).withColumn("_band", key(_floor_div(F.col("geom_y"), g.band_u), lambda found: found))
     bands = index.bands.withColumnRenamed("band", "_band")
     out = p.join(bands, "_band", "left")
     if need_cells:
-        out = out.withColumn("_cx", key(_floor_div(F.col("geom_x"), g.cell_u))).withColumn(
+        out = out.withColumn("_cx", key(_floor_div(F.col("geom_x"), g.cell_u), lambda found: found["state_id"])).withColumn(
             "_cy", _floor_div(F.col("geom_y"), g.cell_u)
         )
         cells = index.cells.withColumnRenamed("cell_x", "_cx").withColumnRenamed("cell_y", "_cy")
@@ -266,13 +266,14 @@ def assign_states_two_pass(strikes: DataFrame, index: SpatialIndex, known: str |
     """One state per strike row: containing state (lowest id), else nearest within tolerance.
 
     Adds ``state_id_new``, ``match_pass`` (1, 2 or null) and ``distance``
-    (degrees; 0 for pass 1, null when unmatched). A column ``known`` can name
-    the containing state of some rows, which are then not tested.
+    (degrees; 0 for pass 1, null when unmatched). A column ``known`` can hold
+    the containing state of some rows, which are then not tested: a struct with
+    a state_id that is null for points in no state.
     """
     looked = _lookup(strikes, index, known=None if known is None else F.col(known))
     inside = F.array_min(_inside_ids())
     if known is not None:
-        inside = F.coalesce(F.col(known), inside)
+        inside = F.when(F.col(known).isNull(), inside).otherwise(F.col(known)["state_id"])
     nearest = F.array_min(_near_candidates(index.grid.tol_u))
     out = looked.withColumn("_in", inside).withColumn(
         "_nn", F.when(F.col("_in").isNull(), nearest)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import spatial as sp
-from ..operators.cell_cover import assign_states_by_cells, state_cell_cover
+from ..operators.cell_cover import assign_states_by_cells, lookup_cells, state_cell_cover
+from ..session import cut_lineage
 from ..sources.tables import read_shapes, read_store
 
 
@@ -62,7 +63,7 @@ def run_assign_states_two_pass(spark: SparkSession, base: str) -> DataFrame:
 def run_assign_states_by_cells(spark: SparkSession, base: str) -> DataFrame:
     """One state per stored strike, looked up by map cell; strikes near borders and coasts are tested against polygons."""
     states, index = states_and_index(spark, base)
-    out = assign_states_by_cells(read_store(spark, base), states, index)
+    out = assign_states_by_cells(read_store(spark, base), cut_lineage(lookup_cells(states)), index)
     return out.select(
         "event_id", "created_at", "geom_x", "geom_y",
         F.col("state_id_new").alias("state_id"), "match_pass", "distance",

@@ -13,7 +13,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from stormlake.operators.cell_cover import assign_states_by_cells, clear_cells, state_cell_cover
+from stormlake.operators.cell_cover import assign_states_by_cells, lookup_cells, state_cell_cover
 from stormlake.operators.nearest import nearest_strikes, strikes_in_cells, write_by_place
 from stormlake.operators.percentiles import monthly_percentiles, radiance_days
 from stormlake.operators.spatial import SpatialIndex, assign_states_two_pass, boundary_load
@@ -85,9 +85,10 @@ def test_states_by_cells_equal_states_by_polygons(spark, scale):
         strikes, states = read_store(spark, f"{data_root()}/{scale}"), read_shapes(spark, f"{data_root()}/{scale}")
     states = boundary_load(states)
     index = SpatialIndex.build(states)
-    assert clear_cells(states).count() > 100
+    cells = lookup_cells(states).cache()
+    assert cells.where("clear_id IS NOT NULL").count() > 100
     columns = ["event_id", "geom_x", "geom_y", "state_id_new", "match_pass", "distance"]
-    got, expected = assign_states_by_cells(strikes, states, index), assign_states_two_pass(strikes, index)
+    got, expected = assign_states_by_cells(strikes, cells, index), assign_states_two_pass(strikes, index)
     assert got.columns == expected.columns
     assert normalised(got.select(*columns).collect()) == normalised(expected.select(*columns).collect())
 
