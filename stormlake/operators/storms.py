@@ -23,6 +23,8 @@ from .components import components
 MOST_DEGREES = 1000
 #: Start of 2100 in microseconds. Cells up to then must have numbers of their own.
 LAST = 4_102_444_800_000_000
+#: Cells along a block's time, and along its x and y. Cells meet their neighbours by block.
+BLOCK_TIMES, BLOCK_SIDE = 2, 8
 
 
 def _number(at, x, y, row: int):
@@ -36,6 +38,33 @@ def _close(p: Column, q: Column, reach: int, wait: int) -> Column:
     return (x * x + y * y <= reach * reach) & (F.abs(p["t"] - q["t"]) <= wait)
 
 
+def _places(cell: str, row: int) -> tuple[Column, Column, Column]:
+    """A numbered cell's place in time, x and y."""
+    y = F.pmod(F.col(cell), F.lit(row))
+    rest = F.call_function("div", F.col(cell) - y, F.lit(row))
+    x = F.pmod(rest, F.lit(row))
+    return F.call_function("div", rest - x, F.lit(row)), x, y
+
+
+def own_block(cells: DataFrame, cell: str, row: int) -> DataFrame:
+    """Add ``block``, the block that a cell lies in."""
+    at, x, y = _places(cell, row)
+    return cells.withColumn("block", _number(F.floor(at / BLOCK_TIMES), F.floor(x / BLOCK_SIDE), F.floor(y / BLOCK_SIDE), row))
+
+
+def near_blocks(cells: DataFrame, cell: str, far: int, row: int) -> DataFrame:
+    """One row for each ``block`` that holds places of the same or the next time up to ``far`` cells away.
+
+    These are a few blocks, where the places themselves are dozens.
+    """
+    at, x, y = _places(cell, row)
+    blocks = lambda value, before, after, size: F.sequence(F.floor((value - before) / size), F.floor((value + after) / size))
+    found = cells.withColumns({"_x": x, "_y": y, "_t": F.explode(blocks(at, 0, 1, BLOCK_TIMES))})
+    found = found.withColumn("_x", F.explode(blocks(F.col("_x"), far, far, BLOCK_SIDE)))
+    found = found.withColumn("_y", F.explode(blocks(F.col("_y"), far, far, BLOCK_SIDE)))
+    return found.withColumn("block", _number(F.col("_t"), F.col("_x"), F.col("_y"), row)).drop("_t", "_x", "_y")
+
+
 def storm_episodes(strikes: DataFrame, degrees: float = 0.1, minutes: int = 30) -> DataFrame:
     """One row per storm: strikes linked by at most ``degrees`` and ``minutes``, directly or through others.
 
@@ -61,9 +90,9 @@ def storm_episodes(strikes: DataFrame, degrees: float = 0.1, minutes: int = 30)
     ))
 
     steps = [(t, x, y) for t in (0, 1) for x in range(-far, far + 1) for y in range(-far, far + 1) if (t, x, y) > (0, 0, 0)]
-    offsets = F.array(*[F.lit(_number(t, x, y, row)).cast("bigint") for t, x, y in steps])
-    ahead = cells.select(F.col("cell").alias("a"), F.col("outer").alias("of_a"), F.explode(offsets).alias("step")).withColumn("b", F.col("a") + F.col("step"))
-    pairs = ahead.join(cells.select(F.col("cell").alias("b"), F.col("outer").alias("of_b")), "b")
+    ahead = near_blocks(cells.select(F.col("cell").alias("a"), F.col("outer").alias("of_a")), "a", far, row)
+    behind = own_block(cells.select(F.col("cell").alias("b"), F.col("outer").alias("of_b")), "b", row)
+    pairs = ahead.join(behind, "block").where((F.col("b") - F.col("a")).isin([_number(*step, row) for step in steps]))
     linked = F.exists("of_a", lambda p: F.exists("of_b", lambda q: _close(p, q, reach, wait)))
     pairs = cut_lineage(pairs.select("a", "b", linked.alias("linked")))
     links = pairs.where("linked").select("a", "b")

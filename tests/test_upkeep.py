@@ -11,9 +11,10 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stormlake.operators import spatial as sp
-from stormlake.operators.storms import storm_episodes
+from stormlake.operators.storms import near_blocks, own_block, storm_episodes
 from stormlake.plans import upkeep
 from stormlake.plans.ingest import ingest_folder
 from stormlake.plans.warehouse import Warehouse
@@ -170,3 +171,14 @@ def test_storms_of_small_reach(spark):
 
 def test_no_storms_without_strikes(spark):
     assert storm_episodes(spark.createDataFrame([], STORE_SCHEMA)).count() == 0
+
+
+def test_cells_meet_all_neighbours_in_few_blocks(spark):
+    row, far = 1000, 2
+    cells = spark.range(4 * 20 * 20).selectExpr(f"((id div 400 - 2) * {row} + id div 20 % 20 + 100) * {row} + id % 20 + 100 AS a")
+    sent = near_blocks(cells, "a", far, row)
+    assert sent.count() < 5 * cells.count()
+    steps = [(t * row + x) * row + y for t in (0, 1) for x in range(-far, far + 1) for y in range(-far, far + 1)]
+    met = sent.join(own_block(cells.toDF("b"), "b", row), "block").where((F.col("b") - F.col("a")).isin(steps))
+    places = {r.a for r in cells.collect()}
+    assert sorted(map(tuple, met.select("a", "b").collect())) == sorted((a, a + step) for a in places for step in steps if a + step in places)
