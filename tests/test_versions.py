@@ -22,6 +22,7 @@ from stormlake.operators.strikes import master_view
 from stormlake.plans.versions import ingest_archive, merge_strike_files, states_at_time, update_master
 from stormlake.plans.warehouse import Warehouse
 from stormlake.schema import RAW_FIELDS, SHAPES_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
+from stormlake.sources import archive_csv
 from stormlake.sources.archive_csv import MissingColumns, read_archive
 from stormlake.sources.store import VersionedTables
 from stormlake.sources.year_table import YearTable
@@ -67,6 +68,15 @@ def test_archive_lines_equal_the_csv_module(spark, tmp_path, small_splits, line_
     assert got == {n: row[1:] for n, row in enumerate(want, 1)}
 
 
+def test_archive_lines_are_numbered_over_small_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive_csv, "BLOCK_BITS", 1)
+    rows = [[str(i), 'two\n\n"lines"' if i % 3 else "x"] + [""] * (len(RAW_FIELDS) - 2) for i in range(50)]
+    with open(tmp_path / "archive.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([RAW_FIELDS, *rows])
+    found = read_archive(spark, str(tmp_path / "archive.csv"), DAY).collect()
+    assert sorted([row.line_no, *(row[name] for name in RAW_FIELDS)] for row in found) == [[n, *row] for n, row in enumerate(rows, 1)]
+
+
 def test_archive_ingest_and_refusal(spark, tmp_path):
     line = lambda i, kind="CG": f"{i},15.5,75.5,2024-07-01T00:00:00,12.5,{kind},0\n"
     (tmp_path / "good.csv").write_text(",".join(RAW_FIELDS) + "\n" + line(1) + line(5) + line(5) + line("x") + line(6))
