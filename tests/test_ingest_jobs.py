@@ -21,6 +21,7 @@ from stormlake.plans import feed_jobs, spatial_jobs, store_jobs
 from stormlake.plans.warehouse import Warehouse, daily_storage
 from stormlake.operators.aggregates import daily_partials
 from stormlake.schema import FEED_SCHEMA, SHAPES_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
+from stormlake.session import configure
 from stormlake.sources.feed_csv import csv_scan, refused_files
 from stormlake.sources.store import read_rejects
 from stormlake.streaming import feed_stream
@@ -178,3 +179,8 @@ def test_feed_reaches_the_dashboard(spark, places):
 def test_report_of_received_files(spark, places):
     report = store_jobs.run_file_ingest(spark, places).orderBy("file_name").collect()
     assert [tuple(r) for r in report] == [("a.csv", "loaded", 3, 1, 1, 1), ("b.csv", "missing_columns", None, None, None, None), ("c.csv", "loaded", 3, 0, 2, 1)]
+
+
+def test_jobs_run_long_expressions_compiled(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    assert configure(spark).conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
