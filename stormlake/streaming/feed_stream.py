@@ -13,8 +13,8 @@ each batch is made safe to replay:
 * the batch's new rows are decided once and recorded under the batch id
   (a replay reuses the record instead of re-deciding against a store that
   may already hold them);
-* the append skips rows whose ids are already stored, so a replay after a
-  committed append adds nothing;
+* the append of a replayed batch skips rows whose ids are already stored, so
+  a replay after a committed append adds nothing;
 * the daily upsert is stamped with the batch id and skips months that
   already hold it.
 
@@ -87,7 +87,8 @@ class FeedStream:
     def process_batch(self, feed: DataFrame, batch_id: int) -> None:
         spark, wh = self.spark, self.warehouse
         rows_path = self.batch_rows_path(batch_id)
-        if not _committed(spark, rows_path):
+        replayed = _committed(spark, rows_path)
+        if not replayed:
             validated = cut_lineage(validated_lines(feed, keep_rejected_text=True))
             outcomes = cut_lineage(outcomes_of_lines(collapse_copies(validated), wh.ids()))
             rows = with_ingest_columns(new_strikes(outcomes, self.loaded_at))
@@ -100,8 +101,8 @@ class FeedStream:
             )
             rows.write.mode("overwrite").parquet(rows_path)  # last: it marks the batch as decided and reported
         rows = spark.read.parquet(rows_path)
-        pending = rows.join(known_ids(rows, wh.ids()), "event_id", "left_anti")
-        pending = cut_lineage(pending)
+        # Rows decided just now are new; only a replay may have appended them already.
+        pending = cut_lineage(rows.join(known_ids(rows, wh.ids()), "event_id", "left_anti")) if replayed else rows
         if not pending.isEmpty():
             append_year_partitioned(pending.select(*STORE_COLUMNS), wh.append_path())
         if self.shapes is not None:

@@ -181,6 +181,17 @@ def test_report_of_received_files(spark, places):
     assert [tuple(r) for r in report] == [("a.csv", "loaded", 3, 1, 1, 1), ("b.csv", "missing_columns", None, None, None, None), ("c.csv", "loaded", 3, 0, 2, 1)]
 
 
+def test_first_run_of_a_batch_looks_ids_up_once(spark, folder, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.adopt_strikes(f"{folder}/strike_store.parquet")
+    lookups = []
+    find = warehouse.ids
+    monkeypatch.setattr(warehouse, "ids", lambda: lookups.append(1) or find())
+    feed_stream.FeedStream(spark, "unused", warehouse, LATE).process_batch(_rows(spark, FEED, FEED_SCHEMA), 0)
+    assert len(lookups) == 1
+    assert sorted(row.event_id for row in warehouse.strikes().collect()) == [1, 10, 11]
+
+
 def test_jobs_run_long_expressions_compiled(spark):
     spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
     assert configure(spark).conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
