@@ -8,15 +8,19 @@ Readers see all of a change or none, and unchanged files stay where they are.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from .store import VersionedTables, with_strike_year, write_year_partitioned
+from .store import VersionedTables, listed, with_strike_year, write_year_partitioned
 
 #: Files are merged towards this size.
 TARGET_BYTES = 128 << 20
-_LISTED = "strike_year int, file string"
+#: Years whose files are merged at the same time.
+YEARS_AT_ONCE = 16
+_LISTED = StructType([StructField("strike_year", IntegerType()), StructField("file", StringType())])
 
 
 class YearTable:
@@ -45,7 +49,7 @@ class YearTable:
 
     def _publish(self, files: list[tuple[int, str]]) -> None:
         path = self.tables.new_path(f"{self.name}-lists")
-        self.spark.createDataFrame(files, _LISTED).coalesce(1).write.json(path)
+        listed(self.spark, files, _LISTED).coalesce(1).write.json(path)
         self.tables.publish({self.name: path})
 
     def append(self, rows: DataFrame) -> None:
@@ -60,7 +64,7 @@ class YearTable:
         """Merge each year's files of under half the target size, if it has more than one of them.
 
         Only these files are read and written again, so a second run finds
-        nothing to do.
+        nothing to do. A year gives few tasks, so years are merged side by side.
         """
         files = self.files()
         if not files:
@@ -68,25 +72,29 @@ class YearTable:
         sizes = self.spark.read.format("binaryFile").load([file for _, file in files]).select("path", "length").collect()
         plain = lambda file: re.sub("^file:/+", "file:/", file)
         size = {plain(row.path): row.length for row in sizes}
-        kept = list(files)
-        for year in sorted({year for year, _ in files}):
-            small = [file for own, file in files if own == year and size[plain(file)] < target / 2]
+
+        def merged(year: int) -> list[tuple[int, str]]:
+            """The year's files after its merge."""
+            own = [file for at, file in files if at == year]
+            small = {file for file in own if size[plain(file)] < target / 2}
             if len(small) < 2:
-                continue
+                return [(year, file) for file in own]
             path = self.tables.new_path(f"{self.name}-merged")
             count = max(1, sum(size[plain(file)] for file in small) // target)
             rows = self.spark.read.parquet(*small)
             order = ["timestamp", "event_id"]
             (rows.repartition(1) if count == 1 else rows.repartitionByRange(count, *order)).sortWithinPartitions(*order).write.parquet(path)
-            merged = self.spark.read.parquet(path).inputFiles()
-            kept = [(own, file) for own, file in kept if file not in small] + [(year, file) for file in merged]
+            return [(year, file) for file in own if file not in small] + [(year, file) for file in self.spark.read.parquet(path).inputFiles()]
+
+        with ThreadPoolExecutor(YEARS_AT_ONCE) as pool:
+            kept = [entry for entries in pool.map(merged, sorted({year for year, _ in files})) for entry in entries]
         if kept != files:
             self._publish(kept)
 
 
 def files_per_year(table: YearTable) -> DataFrame:
     """Number of files of each year."""
-    return table.spark.createDataFrame(table.files(), _LISTED).groupBy("strike_year").agg(F.count("*").alias("files"))
+    return listed(table.spark, table.files(), _LISTED).groupBy("strike_year").agg(F.count("*").alias("files"))
 
 
 def rows_per_year(table: YearTable) -> DataFrame:

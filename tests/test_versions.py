@@ -10,11 +10,13 @@ import datetime as dt
 import io
 import random
 import statistics
+import threading
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from stormlake.operators.jumps import lightning_jumps
 from stormlake.operators.map_boxes import MapArea, map_box_counts
@@ -24,7 +26,7 @@ from stormlake.plans.warehouse import Warehouse
 from stormlake.schema import RAW_FIELDS, SHAPES_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
 from stormlake.sources import archive_csv
 from stormlake.sources.archive_csv import MissingColumns, read_archive
-from stormlake.sources.store import VersionedTables
+from stormlake.sources.store import VersionedTables, listed
 from stormlake.sources.year_table import YearTable
 
 from .helpers import normalised
@@ -159,3 +161,23 @@ def test_jumps_equal_brute_force(spark):
         assert (row.strikes, row.growth) == (counts[row.state_id, n], growth(n))
         assert row.spread == pytest.approx(spread)
         assert row.jump == (row.strikes >= 20 and row.growth > 2 * spread + 1e-9)
+
+
+def test_years_are_merged_side_by_side(spark, tmp_path, monkeypatch):
+    table = YearTable(VersionedTables(spark, str(tmp_path)), "strikes")
+    rows = _strikes(120)
+    for at in (0, 60):
+        table.append(spark.createDataFrame(rows[at : at + 60], STORE_SCHEMA))
+    years = {row[3].year for row in rows}
+    together, new_path = threading.Barrier(len(years), timeout=60), table.tables.new_path
+    monkeypatch.setattr(table.tables, "new_path", lambda name: (name == "strikes-merged" and together.wait(), new_path(name))[1])
+    table.merge_small_files()
+    assert len(years) > 1 and sorted(year for year, _ in table.files()) == sorted(years)
+
+
+def test_short_lists_need_no_python_worker(spark):
+    rows = [(1, "a", None), (2, None, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))]
+    schema = StructType([StructField("n", LongType()), StructField("name", StringType()), StructField("at", TimestampType())])
+    found = listed(spark, rows, schema)
+    assert normalised(found.collect()) == normalised(rows) and listed(spark, [], schema).count() == 0
+    assert "ExistingRDD" not in found._jdf.queryExecution().toString()
