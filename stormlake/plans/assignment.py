@@ -16,6 +16,7 @@ from ..operators.spatial import (
     containing_state,
 )
 from ..schema import STORE_COLUMNS
+from ..session import cut_lineage
 
 
 def _store_form(df: DataFrame, state: F.Column) -> DataFrame:
@@ -46,7 +47,11 @@ def assign_all_two_pass(strikes: DataFrame, index: SpatialIndex) -> DataFrame:
 
 
 def assign_unassigned_two_pass(strikes: DataFrame, index: SpatialIndex) -> DataFrame:
-    """Rows without a state get their two-pass state; assigned rows keep theirs."""
+    """Rows without a state get their two-pass state; assigned rows keep theirs.
+
+    The states found are materialised, as a write by time reads its rows twice.
+    """
     strikes = strikes.select(*STORE_COLUMNS)
     looked = assign_states_two_pass(strikes.where(F.col("state_id").isNull()), index)
-    return _store_form(looked, F.col("state_id_new")).unionByName(strikes.where(F.col("state_id").isNotNull()))
+    found = cut_lineage(_store_form(looked, F.col("state_id_new")))
+    return found.unionByName(strikes.where(F.col("state_id").isNotNull()))

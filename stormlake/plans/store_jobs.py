@@ -154,7 +154,7 @@ def _states_index(spark: SparkSession, base: str):
 def _assign_and_refresh(spark: SparkSession, base: str, job: str, transform) -> DataFrame:
     wh = _warehouse(spark, job)
     wh.adopt_strikes(table_path(base, "strike_store"))
-    new = transform(wh.strikes().select(*STORE_COLUMNS))
+    new = transform(wh.strikes().select(*STORE_COLUMNS))  # materialised if costly: the write reads it twice, first to find its time ranges
     wh.write_strikes(new)
     result = wh.refresh_views(read_shapes(spark, base))
     for row in result.status.collect():
@@ -165,13 +165,13 @@ def _assign_and_refresh(spark: SparkSession, base: str, job: str, transform) ->
 def run_backfill_states(spark: SparkSession, base: str) -> DataFrame:
     """Give unassigned strikes their containing state; write the new version and refresh."""
     index = _states_index(spark, base)
-    return _assign_and_refresh(spark, base, "backfill", lambda s: assignment.backfill_states(s, index))
+    return _assign_and_refresh(spark, base, "backfill", lambda s: cut_lineage(assignment.backfill_states(s, index)))
 
 
 def run_reassign_states(spark: SparkSession, base: str) -> DataFrame:
     """Reassign every strike to its containing state (else keep); write and refresh."""
     index = _states_index(spark, base)
-    return _assign_and_refresh(spark, base, "reassign", lambda s: assignment.reassign_states(s, index))
+    return _assign_and_refresh(spark, base, "reassign", lambda s: cut_lineage(assignment.reassign_states(s, index)))
 
 
 def run_reset_states(spark: SparkSession, base: str) -> DataFrame:
@@ -182,7 +182,7 @@ def run_reset_states(spark: SparkSession, base: str) -> DataFrame:
 def run_state_assignment_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Load boundaries, assign all strikes in two passes, write the new version, refresh."""
     index = _states_index(spark, base)
-    return _assign_and_refresh(spark, base, "assignment", lambda s: assignment.assign_all_two_pass(s, index))
+    return _assign_and_refresh(spark, base, "assignment", lambda s: cut_lineage(assignment.assign_all_two_pass(s, index)))
 
 
 def run_refresh_views(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ..functions.timeparse import utc_date
 from ..operators import spatial as sp
 from ..operators.aggregates import state_ranking
 from ..schema import STORE_COLUMNS
-from ..session import configure, run_dir
+from ..session import configure, cut_lineage, run_dir
 from ..sources.tables import read_feed, read_shapes, read_store, table_path
 from .assignment import assign_all_two_pass
 from .feed_jobs import DEFAULT_LOADED_AT
@@ -104,7 +104,7 @@ def run_refresh_views_after_assignment(spark: SparkSession, base: str) -> DataFr
     """Assign every strike of a store without reloads to a state, then refresh; the refresh's status."""
     warehouse = _on_top_of(spark, base, "strike_ledger", "assigned-refresh")
     _, index = states_and_index(spark, base)
-    warehouse.write_strikes(assign_all_two_pass(warehouse.strikes(), index))
+    warehouse.write_strikes(cut_lineage(assign_all_two_pass(warehouse.strikes(), index)))
     return warehouse.refresh_views(read_shapes(spark, base)).status
 
 

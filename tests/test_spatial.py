@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormlake.operators import spatial as sp
+from stormlake.plans.assignment import assign_unassigned_two_pass
 from stormlake.schema import STORE_SCHEMA
 from stormlake.sources.tables import read_shapes, read_store
 
@@ -156,3 +157,9 @@ def test_grid_cells_cover_boxes(spark):
         | (F.col("cell_x") > F.floor((F.col("xmax") + 50_000) / 1_000_000))
     )
     assert joined.count() == 0
+
+
+def test_found_states_are_computed_once(spark, sf001):
+    index = sp.SpatialIndex.build(sp.boundary_load(read_shapes(spark, sf001)))
+    found = assign_unassigned_two_pass(read_store(spark, sf001), index)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
