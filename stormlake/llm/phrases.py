@@ -36,8 +36,6 @@ PER_LANGUAGE = 2000
 MAP_BITS = 1 << 26
 #: Bytes of text whose stripes a task builds at a time.
 STRIPE_BYTES = 1 << 20
-#: Entries of stripes that a task gathers before it merges them.
-HELD_ENTRIES = 1 << 19
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -85,6 +83,15 @@ class Words:
         phrases = pc.if_else(pc.equal(own, ""), words, pc.binary_join_element_wise(own, words, " "))
         return batch, phrases, phrase
 
+    def counters(self, phrases: pa.Array, phrase: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        """Count the whole phrases that begin at places ``at``, in one stripe for each language."""
+        _, first, counts = np.unique(phrase, return_index=True, return_counts=True)
+        lang = self.lang[at[first]]
+        order = np.argsort(lang, kind="stable")
+        found, new = np.unique(lang[order], return_index=True)
+        stripes = pa.MapArray.from_arrays(np.append(new, len(order)).astype(np.int32), phrases.take(pa.array(order)), pa.array(counts[order]))
+        return pa.RecordBatch.from_arrays([self.langs.take(pa.array(found)), pa.array([""] * len(found)), stripes], ["lang", "prefix", "stripe"])
+
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stripes of the empty prefix and of single words."""
@@ -101,28 +108,13 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield words.stripes(phrases, phrase[before], before + 1)[0]
 
 
-def _joined(stripes: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Merge the stripes of several slices, element by element."""
-    parts = []
-    for batch in stripes:
-        lists = batch.column("stripe")
-        owner = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(lists.offsets))))
-        parts.append(pa.table([batch.column("lang").take(owner), batch.column("prefix").take(owner), lists.keys, lists.items], ["lang", "prefix", "word", "n"]))
-    table = pa.concat_tables(parts).group_by(["lang", "prefix", "word"]).aggregate([("n", "sum")])
-    table = table.sort_by([("lang", "ascending"), ("prefix", "ascending")]).combine_chunks()
-    lang, prefix, word, n = (table.column(name).combine_chunks() for name in ("lang", "prefix", "word", "n_sum"))
-    differs = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(prefix[1:], prefix[:-1]))
-    new = np.flatnonzero(np.concatenate(([len(n) > 0], np.asarray(differs)))) if len(n) else np.zeros(0, np.int64)
-    stripes = pa.MapArray.from_arrays(np.append(new, len(n)).astype(np.int32), word, n)
-    return pa.RecordBatch.from_arrays([lang.take(pa.array(new)), prefix.take(pa.array(new)), stripes], ["lang", "prefix", "stripe"])
-
-
 def _count_longer(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Stripes of prefixes of ``length`` - 1 words, where these and the last ``length`` - 1 words are in the bitmap ``frequent``.
+    """Counts of phrases of ``length`` words whose first and last ``length`` - 1 words are in the bitmap ``frequent``.
 
-    They are few, so a task merges those of many slices before it sends them.
+    A larger table has more frequent prefixes, and a stripe for each of them
+    from every task would be their product. So whole phrases are counted in
+    one stripe per language and slice of text, whose number follows the text.
     """
-    held: list[pa.RecordBatch] = []
     for batch in slices(batches, "text", STRIPE_BYTES):
         words = Words(batch)
         places = np.arange(max(0, len(words.word) - length + 2))
@@ -139,13 +131,9 @@ def _count_longer(batches: Iterator[pa.RecordBatch], length: int, frequent: np.n
         places = places[words.goes_on[places]]
         prefixes, prefix = words.terms, words.word[places]
         for at in range(1, length):
-            stripes, prefixes, prefix = words.stripes(prefixes, prefix, places + at)
-        held.append(stripes)
-        if sum(len(own.column("stripe").keys) for own in held) >= HELD_ENTRIES:
-            yield _joined(held)
-            held = []
-    if held:
-        yield _joined(held)
+            _, prefixes, prefix = words.stripes(prefixes, prefix, places + at)
+        if len(places):
+            yield words.counters(prefixes, prefix, places)
 
 
 def _merged(stripes: DataFrame) -> DataFrame:
@@ -181,7 +169,8 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, map_bits: int = MAP
     for length in range(3, MOST_WORDS + 1):
         frequent = docs.sparkSession.sparkContext.broadcast(_phrase_map(phrases, map_bits))
         longer = docs.mapInArrow(lambda batches, length=length, frequent=frequent: _count_longer(batches, length, frequent.value), _STRIPES)
-        phrases = cut_lineage(_merged(longer).where(F.col("n") >= least))
+        phrases = _merged(longer).where(F.col("n") >= least)
+        phrases = cut_lineage(phrases.select("lang", F.substring_index("word", " ", length - 1).alias("prefix"), F.substring_index("word", " ", -1).alias("word"), "n"))
         found = found.union(phrases)
     return found
 

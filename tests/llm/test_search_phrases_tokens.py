@@ -12,6 +12,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -169,3 +170,14 @@ def test_many_numbers_in_one_text(spark):
 def test_golden_steps_visit_every_point(points):
     step = mixing.golden_step(points)
     assert sorted(n * step % points for n in range(points)) == list(range(points))
+
+
+def test_counts_of_long_phrases_leave_a_slice_in_one_row_per_language():
+    texts = [" ".join(f"w{(at * at) % 97}" for at in range(own, own + 300)) for own in range(20)]  # made up
+    batch = pa.RecordBatch.from_pydict({"lang": ["de", "en"] * 10, "text": texts})
+    every = np.full(1, 2**64 - 1, np.uint64)  # takes all phrases for frequent
+    rows = [row for found in phrases._count_longer(iter([batch]), 3, every) for row in found.to_pylist()]
+    assert sorted(row["lang"] for row in rows) == ["de", "en"]
+    for row in rows:
+        words = [text.split() for lang, text in zip(["de", "en"] * 10, texts) if lang == row["lang"]]
+        assert dict(row["stripe"]) == collections.Counter(" ".join(own[at : at + 3]) for own in words for at in range(len(own) - 2))
