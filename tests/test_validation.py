@@ -10,7 +10,9 @@ import os
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from stormlake.functions.timeparse import parse_event_time, usual_event_time
 from stormlake.operators import outcomes as oc
 from stormlake.operators import validate as vd
 from stormlake.schema import RAW_FIELDS
@@ -206,3 +208,23 @@ def test_conformed_values(spark):
     out = vd.conform_to_schema(_feed(spark, changes), "2027-01-01").collect()
     assert [str(r.radiance) for r in out] == ["120.5000", "50.0000", "0.0000", "150.0000"]
     assert out[0].timestamp.astimezone(__import__("datetime").timezone.utc).hour == 6
+
+
+def test_usual_event_times_equal_the_grammar(spark):
+    usual = [
+        f"{day}{gap}{time}{zone}"
+        for day in ("2024-02-29", "1969-12-31", "9999-12-31") for gap in "T "
+        for time in ("00:00", "23:59:59", "07:08:09.123", "07:08:09.000001") for zone in ("", "Z", "+05:30", "-00:00", "-11:15")
+    ]
+    other = [
+        None, "", "2024", "2024-02-30T10:00", "0000-01-01T00:00", "2024-01-01", "2024-01-01T10", "2024-01-01x10:00", "2024-01-01T24:00", "2024-01-01T10:60",
+        "2024-01-01T10:00:60", "2024-01-01T10:00+24:00", "2024-01-01T10:00+23:59", "2024-01-01T10:00+05:30:15", " 2024-01-01T10:00", "2024-01-01T10:00\n", "2024-01-01T10:00z",
+    ]
+    texts = spark.createDataFrame([(text,) for text in usual + other], "timestamp string").repartition(1)
+    times = texts.select("timestamp", usual_event_time(F.col("timestamp")).alias("fast"), parse_event_time(F.col("timestamp")).alias("exact"))
+    micros = times.select("timestamp", F.unix_micros("fast").alias("fast"), F.unix_micros("exact").alias("exact")).collect()
+    assert all(row.fast == row.exact is not None for row in micros if row.timestamp in usual)
+    assert all(row.fast in (None, row.exact) for row in micros)
+    rest = texts.select("timestamp", *[F.lit("1").alias(name) for name in RAW_FIELDS if name != "timestamp"])
+    parsed = {row.timestamp: row.at for row in vd.parse_fields(rest).select("timestamp", F.unix_micros("_ts").alias("at")).collect()}
+    assert parsed == {row.timestamp: row.exact for row in micros}
